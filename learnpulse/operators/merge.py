@@ -24,8 +24,8 @@ def merge_counts(history: DataFrame, delta: DataFrame, key: str = "province", va
 
 
 def merge_with_history(delta: DataFrame, stored: DataFrame, columns=("qz_sum", "qz_istrue")) -> DataFrame:
-    """Stored totals plus new totals, only for keys with new rows."""
-    s = stored.select(*KEY, *[F.col(c).alias(f"_s_{c}") for c in columns]).dropDuplicates(KEY)
+    """Stored totals plus new totals, only for keys with new rows (stored keys are unique)."""
+    s = stored.select(*KEY, *[F.col(c).alias(f"_s_{c}") for c in columns])
     j = delta.select(*KEY, *columns).join(s, KEY, "left")
     return j.select(
         *KEY,
@@ -35,7 +35,7 @@ def merge_with_history(delta: DataFrame, stored: DataFrame, columns=("qz_sum", "
 
 def stored_questions(history: DataFrame) -> DataFrame:
     """``(key, stored_ids)``: the stored id list split at every comma, empties kept."""
-    return history.dropDuplicates(KEY).select(*KEY, decode_id_list("questionids").alias("stored_ids"))
+    return history.select(*KEY, decode_id_list("questionids").alias("stored_ids"))
 
 
 def union_questions(new_ids: str, stored_ids: str) -> F.Column:
@@ -64,13 +64,13 @@ def take_over_quiz(new_totals: DataFrame, history: DataFrame, detail: DataFrame)
     is the union of the stored list and the new questions; ``createtime`` is the
     smallest of the stored time (detail, else history) and the new one.
     """
-    d = detail.dropDuplicates(KEY).select(
+    d = detail.select(
         *KEY,
         F.col("qz_sum").alias("_d_sum"),
         F.col("qz_istrue").alias("_d_true"),
         F.col("createtime").alias("_d_time"),
     )
-    h = history.dropDuplicates(KEY).select(
+    h = history.select(
         *KEY, decode_id_list("questionids").alias("stored_ids"), F.col("createtime").alias("_h_time")
     )
     n = new_totals.select(

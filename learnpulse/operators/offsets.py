@@ -52,7 +52,7 @@ def upsert_ledger(ledger: DataFrame, updates: DataFrame) -> DataFrame:
 
     Writing the same updates twice gives the same table.
     """
-    kept = ledger.select(*LEDGER_COLUMNS).dropDuplicates(LEDGER_KEY).join(
+    kept = ledger.select(*LEDGER_COLUMNS).join(
         updates.select(*LEDGER_KEY), LEDGER_KEY, "left_anti"
     )
     return kept.unionByName(updates.select(*LEDGER_COLUMNS))
@@ -75,7 +75,6 @@ def consumer_lag(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
     start = F.greatest(F.col("untilOffset"), F.col("first_offset"))
     return (
         ledger.select(*LEDGER_COLUMNS)
-        .dropDuplicates(LEDGER_KEY)
         .join(bounds, ["topic", "partition"], "inner")
         .select(
             "groupid",
