@@ -41,20 +41,21 @@ def parse_page_log(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> D
     return kept.select(*keep, *text_fields(F.col("value"), list(fields)))
 
 
-def page_events(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFrame:
+def page_events(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS, dedup: bool = True) -> DataFrame:
     """Parsed page views, each record once."""
-    return distinct_records(parse_page_log(records.select(*RECORD_ID, "value"), fields))
+    events = parse_page_log(records.select(*RECORD_ID, "value"), fields)
+    return distinct_records(events) if dedup else events
 
 
-def funnel_rows(records: DataFrame) -> DataFrame:
+def funnel_rows(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Page views with integer ``last_page_id, page_id, next_page_id``, each record once."""
     parsed = parse_page_log(records.select(*RECORD_ID, "value"), PAGE_IDS)
     valid = is_strict_int("last_page_id") & is_strict_int("page_id") & is_strict_int("next_page_id")
     typed = parsed.where(valid).select(*RECORD_ID, *[strict_int(c).alias(c) for c in PAGE_IDS])
-    return distinct_records(typed)
+    return distinct_records(typed) if dedup else typed
 
 
-def page_rejects(records: DataFrame) -> DataFrame:
+def page_rejects(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Records unusable for the funnel with the first failing reason.
 
     ``bad_json``: the value is not a JSON object; ``bad_page_id``: a page id is
@@ -66,7 +67,7 @@ def page_rejects(records: DataFrame) -> DataFrame:
     rejected = records.select(*RECORD_ID, "value", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    return distinct_records(rejected)
+    return distinct_records(rejected) if dedup else rejected
 
 
 def path_counts(funnel: DataFrame) -> DataFrame:
@@ -87,6 +88,25 @@ def view_counts(funnel: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
+def merge_views(stored: DataFrame, new_views: DataFrame) -> DataFrame:
+    """Add new view counts to stored ones; the neighbour pair is the smaller of the two."""
+    s = stored.select(
+        "page_id", F.struct("last_page_id", "next_page_id").alias("_s_pair"), F.col("num").alias("_s_num")
+    )
+    n = new_views.select(
+        "page_id", F.struct("last_page_id", "next_page_id").alias("_n_pair"), F.col("num").alias("_n_num")
+    )
+    j = s.join(n, "page_id", "full")
+    pair = F.least("_s_pair", "_n_pair")
+    num = F.coalesce("_s_num", F.lit(0)) + F.coalesce("_n_num", F.lit(0))
+    return j.select(
+        "page_id",
+        pair.getField("last_page_id").alias("last_page_id"),
+        pair.getField("next_page_id").alias("next_page_id"),
+        num.cast("long").alias("num"),
+    )
+
+
 def funnel_rates(views: DataFrame, steps: Sequence[int] = FUNNEL_STEPS) -> DataFrame:
     """Add ``jump_rate``: '100%' on the first step, then each step's views over the previous.
 

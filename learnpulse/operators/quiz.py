@@ -61,20 +61,22 @@ def typed_ids(parsed: DataFrame) -> DataFrame:
     return parsed.where(_valid_ids()).select(*_typed_ids(), *rest)
 
 
-def quiz_answers(records: DataFrame) -> DataFrame:
+def quiz_answers(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Valid answers, each record once.
 
     Checks and parsing are narrow and run before the de-duplicating shuffle, so
-    only valid rows with the columns the aggregates need are shuffled.
+    only valid rows with the columns the aggregates need are shuffled. A source
+    that already delivers each record once (a topic stream) passes
+    ``dedup=False``.
     """
     parsed = parse_quiz_lines(records.select(*RECORD_ID, "value"))
     answers = parsed.where(_valid_ids()).select(
         *RECORD_ID, *_typed_ids(), "questionid", "istrue", "createtime"
     )
-    return distinct_records(answers)
+    return distinct_records(answers) if dedup else answers
 
 
-def quiz_rejects(records: DataFrame) -> DataFrame:
+def quiz_rejects(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Unusable records with the first failing reason, each record once.
 
     ``null_value``: no value; ``field_count``: not six fields after removing
@@ -91,7 +93,7 @@ def quiz_rejects(records: DataFrame) -> DataFrame:
     rejected = records.select(*RECORD_ID, "value", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    return distinct_records(rejected)
+    return distinct_records(rejected) if dedup else rejected
 
 
 def quiz_totals(answers: DataFrame, questions_per_point: int = QUESTIONS_PER_POINT) -> DataFrame:
