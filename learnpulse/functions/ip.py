@@ -10,22 +10,20 @@ DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 BUCKET_BITS = 16
 
 
-def _octet(part: Column) -> Column:
-    # Leading zeros are allowed; after removing them at most three digits remain.
-    digits = F.regexp_replace(part, r"^0+(?=[0-9])", "")
-    return F.when(F.length(digits) <= 3, digits.cast("int")).cast("long")
-
-
 def ip_to_long(ip: Column | str) -> Column:
-    """``a*2^24 + b*2^16 + c*2^8 + d`` for a strict dotted quad, else NULL."""
+    """``a*2^24 + b*2^16 + c*2^8 + d`` for a strict dotted quad, else NULL.
+
+    The text is split once and folded octet by octet; an octet outside 0 to
+    255 (leading zeros allowed) makes the fold, and so the result, NULL.
+    """
     c = F.col(ip) if isinstance(ip, str) else ip
-    parts = F.split(c, r"\.", -1)
-    octets = [_octet(F.get(parts, i)) for i in range(4)]
-    in_range = F.greatest(*octets) <= 255
-    number = (
-        octets[0] * F.lit(16_777_216) + octets[1] * F.lit(65_536) + octets[2] * F.lit(256) + octets[3]
-    )
-    return F.when(c.rlike(DOTTED_QUAD) & in_range, number)
+
+    def step(acc: Column, part: Column) -> Column:
+        octet = part.try_cast("int")
+        return F.when((octet >= 0) & (octet <= 255), acc * F.lit(256) + octet)
+
+    number = F.aggregate(F.split(c, r"\.", -1), F.lit(0).cast("long"), step)
+    return F.when(c.rlike(DOTTED_QUAD), number)
 
 
 def ip_bucket(ip_num: Column | str) -> Column:

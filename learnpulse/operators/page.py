@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from learnpulse.functions.json import is_json_object, text_fields
+from learnpulse.functions.json import is_json_object, object_keys, text_fields_schema
 from learnpulse.functions.numbers import percent_text, safe_ratio
 from learnpulse.functions.text import is_strict_int, strict_int
 from learnpulse.sources.tables import RECORD_ID, distinct_records
@@ -31,27 +31,58 @@ def json_validity(records: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Record identity plus ``_object`` and the chosen fields, parsing each value once.
+
+    The key list and the parsed object are projected on their own, and every
+    field is derived from them in the next projection; as both are used more
+    than once, the optimizer keeps them as single evaluations.
+    """
+    keep = [c for c in records.columns if c != "value"]
+    once = records.select(
+        *keep,
+        object_keys("value").alias("_keys"),
+        F.from_json(F.col("value"), text_fields_schema(list(fields))).alias("_j"),
+    )
+    # The generator keeps the optimizer from copying the parse into later filters.
+    row = F.struct(
+        F.coalesce(F.col("_keys").isNotNull(), F.lit(False)).alias("_object"),
+        *[
+            F.when(F.array_contains("_keys", n), F.col("_j").getField(n)).otherwise(F.lit("")).alias(n)
+            for n in fields
+        ],
+    )
+    return once.select(*keep, F.inline(F.array(row)))
+
+
+def _valid_ids() -> Column:
+    return is_strict_int("last_page_id") & is_strict_int("page_id") & is_strict_int("next_page_id")
+
+
 def parse_page_log(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFrame:
     """JSON-object records with the chosen fields as text, before de-duplication.
 
     Absent keys give empty text and JSON null gives NULL.
     """
-    kept = records.where(is_json_object("value"))
-    keep = [c for c in kept.columns if c != "value"]
-    return kept.select(*keep, *text_fields(F.col("value"), list(fields)))
+    return _parsed(records, fields).where("_object").drop("_object")
 
 
 def page_events(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS, dedup: bool = True) -> DataFrame:
-    """Parsed page views, each record once."""
-    events = parse_page_log(records.select(*RECORD_ID, "value"), fields)
-    return distinct_records(events) if dedup else events
+    """Parsed page views, each record once.
+
+    Each value is parsed once and non-objects are dropped before the
+    de-duplicating shuffle.
+    """
+    parsed = _parsed(records.select(*RECORD_ID, "value"), fields).where("_object").drop("_object")
+    return distinct_records(parsed) if dedup else parsed
 
 
 def funnel_rows(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Page views with integer ``last_page_id, page_id, next_page_id``, each record once."""
-    parsed = parse_page_log(records.select(*RECORD_ID, "value"), PAGE_IDS)
-    valid = is_strict_int("last_page_id") & is_strict_int("page_id") & is_strict_int("next_page_id")
-    typed = parsed.where(valid).select(*RECORD_ID, *[strict_int(c).alias(c) for c in PAGE_IDS])
+    parsed = _parsed(records.select(*RECORD_ID, "value"), PAGE_IDS)
+    typed = parsed.where(F.col("_object") & _valid_ids()).select(
+        *RECORD_ID, *[strict_int(c).alias(c) for c in PAGE_IDS]
+    )
     return distinct_records(typed) if dedup else typed
 
 
@@ -61,13 +92,19 @@ def page_rejects(records: DataFrame, dedup: bool = True) -> DataFrame:
     ``bad_json``: the value is not a JSON object; ``bad_page_id``: a page id is
     NULL, absent or not a 32-bit integer.
     """
-    ids = text_fields(F.col("value"), PAGE_IDS)
-    ids_ok = is_strict_int(ids[0]) & is_strict_int(ids[1]) & is_strict_int(ids[2])
-    reason = F.when(~is_json_object("value"), F.lit("bad_json")).when(~ids_ok, F.lit("bad_page_id"))
-    rejected = records.select(*RECORD_ID, "value", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    both = records.select(
+        *RECORD_ID,
+        "value",
+        object_keys("value").alias("_keys"),
+        F.from_json(F.col("value"), text_fields_schema(PAGE_IDS)).alias("_j"),
     )
-    return distinct_records(rejected) if dedup else rejected
+    ids = [F.when(F.array_contains("_keys", n), F.col("_j").getField(n)).otherwise(F.lit("")) for n in PAGE_IDS]
+    ids_ok = is_strict_int(ids[0]) & is_strict_int(ids[1]) & is_strict_int(ids[2])
+    reason = F.when(F.col("_keys").isNull(), F.lit("bad_json")).when(~ids_ok, F.lit("bad_page_id"))
+    rejected = both.select(*RECORD_ID, "value", reason.alias("reason"))
+    if dedup:
+        rejected = distinct_records(rejected)
+    return rejected.where(F.col("reason").isNotNull())
 
 
 def path_counts(funnel: DataFrame) -> DataFrame:

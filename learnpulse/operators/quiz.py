@@ -61,18 +61,36 @@ def typed_ids(parsed: DataFrame) -> DataFrame:
     return parsed.where(_valid_ids()).select(*_typed_ids(), *rest)
 
 
+def _split(records: DataFrame) -> DataFrame:
+    """Record identity, ``_ok`` (a valid answer) and the typed fields, splitting each line once."""
+    once = records.select(
+        *RECORD_ID, F.col("value").isNotNull().alias("_has"), tab_fields("value").alias("_f")
+    )
+    f = [F.get(F.col("_f"), i) for i in range(6)]
+    typed = once.select(
+        *RECORD_ID,
+        (F.col("_has") & (F.size("_f") == 6)).alias("_six"),
+        strict_int(f[0]).alias("userid"),
+        strict_int(f[1]).alias("courseid"),
+        strict_int(f[2]).alias("pointid"),
+        f[3].alias("questionid"),
+        f[4].alias("istrue"),
+        f[5].alias("createtime"),
+    )
+    ok = F.col("_six") & F.col("userid").isNotNull() & F.col("courseid").isNotNull() & F.col("pointid").isNotNull()
+    # The generator keeps the optimizer from copying the split into later filters.
+    row = F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"), *KEY, "questionid", "istrue", "createtime")
+    return typed.select(*RECORD_ID, F.inline(F.array(row)))
+
+
 def quiz_answers(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Valid answers, each record once.
 
-    Checks and parsing are narrow and run before the de-duplicating shuffle, so
-    only valid rows with the columns the aggregates need are shuffled. A source
-    that already delivers each record once (a topic stream) passes
-    ``dedup=False``.
+    Each line is split once, and invalid lines are dropped before the
+    de-duplicating shuffle. A source that already delivers each record once (a
+    topic stream) passes ``dedup=False``.
     """
-    parsed = parse_quiz_lines(records.select(*RECORD_ID, "value"))
-    answers = parsed.where(_valid_ids()).select(
-        *RECORD_ID, *_typed_ids(), "questionid", "istrue", "createtime"
-    )
+    answers = _split(records.select(*RECORD_ID, "value")).where("_ok").drop("_ok")
     return distinct_records(answers) if dedup else answers
 
 

@@ -61,11 +61,18 @@ def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each record once: copies written by the landing share their identity.
 
-    Equal values at different offsets are different records and all stay. The
-    shuffle is hashed on the record identity, which is spread evenly whatever
-    the skew of users or keys.
+    ``records`` must carry the identity columns, and its other columns must be
+    functions of the record. Copies are identical rows, so removing repeated
+    rows keeps one row per ``(topic, partition, offset)``; unlike keeping the
+    first row per identity this runs as a hash aggregate. Equal values at
+    different offsets are different records and all stay. The shuffle hashes
+    whole rows, including the identity, so it spreads evenly whatever the skew
+    of users or keys.
     """
-    return records.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"records lack identity columns {missing}")
+    return records.distinct()
 
 
 def record_payload(records: DataFrame) -> DataFrame:
