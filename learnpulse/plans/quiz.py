@@ -152,7 +152,7 @@ WITH recs AS (
   SELECT DISTINCT "partition", "offset", value,
          string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f
   FROM qz_records
-), judged AS (
+), classified AS (
   SELECT "partition", "offset", value,
     CASE
       WHEN value IS NULL THEN 'null_value'
@@ -164,5 +164,5 @@ WITH recs AS (
     END AS reason
   FROM recs
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL
 """

@@ -1,4 +1,8 @@
-"""Hand-worked cases on small record tables the tests build, odd rows included."""
+"""Hand-worked cases on small record tables the tests build, odd rows included.
+
+All records here are made up for the tests; some are deliberately malformed
+(cut-off JSON, bad ids, wrong field counts) to exercise the quarantine rules.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,8 @@
-"""Streams equal batches, across capped micro-batches and a restart."""
+"""Streams equal batches, across capped micro-batches and a restart.
+
+The landed tables are made up for the tests, with deliberately malformed
+records and copied rows among them.
+"""
 
 import datetime as dt
 
