@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnpulse.llm import sharding, token_counts
+from learnpulse.llm import exact_dedup, packing, sharding, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 4,096 tokens."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of all documents in training sequences of 2,048 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), 2048)
+
+
+def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat another's text but for white space, and which one stays."""
+    return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
