@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnpulse.llm import exact_dedup, packing, sharding, token_counts
+from learnpulse.llm import decontamination, exact_dedup, packing, sharding, token_counts, url_rules
+from learnpulse.llm.url_rules import Rule
+
+#: Which web addresses may be crawled; the rest is allowed.
+CRAWL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +44,13 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another's text but for white space, and which one stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, and which."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), CRAWL_RULES)

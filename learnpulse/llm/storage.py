@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnpulse.session import run_folder
 
@@ -17,3 +18,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``, where null equals null."""
+    marked = ids.select(F.col("doc_id").alias("marked_id"))
+    return docs.join(marked, docs["doc_id"].eqNullSafe(marked["marked_id"]), "left_anti")
