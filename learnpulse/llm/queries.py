@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnpulse.llm import decontamination, exact_dedup, packing, sharding, token_counts, url_rules
+from learnpulse.llm import decontamination, exact_dedup, near_dedup, packing, sharding, token_counts, url_rules
 from learnpulse.llm.url_rules import Rule
 
 #: Which web addresses may be crawled; the rest is allowed.
@@ -54,3 +54,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_rules.judge_urls(_table(spark, data_dir, "pages"), CRAWL_RULES)
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share four fifths of their five-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
