@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnpulse.llm import decontamination, exact_dedup, near_dedup, packing, sharding, token_counts, url_rules
+from learnpulse.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+    url_rules,
+)
 from learnpulse.llm.url_rules import Rule
 
 #: Which web addresses may be crawled; the rest is allowed.
@@ -59,3 +69,13 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share four fifths of their five-word shingles."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, by its words."""
+    return language_id.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the labelled good ones, and which are kept."""
+    return quality.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
