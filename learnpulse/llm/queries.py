@@ -14,6 +14,7 @@ from learnpulse.llm import (
     packing,
     quality,
     sharding,
+    substring_dedup,
     token_counts,
     url_rules,
 )
@@ -79,3 +80,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document resembles the labelled good ones, and which are kept."""
     return quality.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that stand earlier in the corpus."""
+    return substring_dedup.repeated_strings(_table(spark, data_dir, "documents"))
