@@ -156,8 +156,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with the same words are one node. In each band's bucket the node
     that shares most buckets with others leads, and the rest is compared with
-    it. Those it is not linked with then choose a leader of their own, until a
-    turn links nothing new: work grows with a group's size, not its square.
+    it. Those that are still in other classes then choose a leader of their own,
+    until a turn links no classes: work grows with a group's size, not its square.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -176,9 +176,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grams_a, grams_b = (grams.select(F.col("node").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
 
     links, classes = None, None
+    waiting = waiting.withColumn("class", F.col("node"))
     while True:
-        leaders = waiting.groupBy("bucket").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
-        led = waiting.join(leaders, "bucket").filter("node != leader")
+        best = F.max(F.struct("standing", "node", "class")).alias("best")
+        leaders = waiting.groupBy("bucket").agg(best).select("bucket", "best.node", "best.class").toDF(
+            "bucket", "leader", "leaders_class"
+        )
+        led = waiting.join(leaders, "bucket").filter("class != leaders_class")
         pairs = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
         compared = pairs.join(grams_a, "a").join(grams_b, "b").mapInArrow(_verify, "a binary, b binary")
         new = stored(compared, "links")
@@ -188,12 +192,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         classes = components(links)
         own = classes.select("node", F.col("component").alias("own"))
         of_leader = classes.select(F.col("node").alias("leader"), F.col("component").alias("leaders"))
-        apart = F.col("own").isNull() | F.col("leaders").isNull() | (F.col("own") != F.col("leaders"))
         waiting = stored(
             led.join(own, "node", "left")
             .join(of_leader, "leader", "left")
-            .filter(apart)
-            .select("bucket", "node", "standing"),
+            .withColumns({"class": F.coalesce("own", "node"), "leaders": F.coalesce("leaders", "leader")})
+            .filter("class != leaders")
+            .select("bucket", "node", "standing", "class"),
             "unlinked-members",
         )
 
