@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnpulse.llm.storage import stored
+from learnpulse.llm.storage import kept_documents, stored
 
 #: The ASCII white space that two equal texts may differ in.
 BLANKS = " \t\n\v\f\r"
@@ -194,13 +194,4 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns as they were."""
-    by_id = exact_duplicates(docs).groupBy("doc_id").agg(
-        F.bool_or("kept").alias("stays"), F.bool_or(~F.col("kept")).alias("goes")
-    )
-    marked = stored(by_id.filter("goes"), "exact-duplicates")
-    # Ids with rows of both kinds stand for repeated rows; they need a look at the texts.
-    mixed = marked.filter("stays").select(F.col("doc_id").alias("marked_id"))
-    gone = marked.select(F.col("doc_id").alias("marked_id"))
-    once = docs.join(gone, docs["doc_id"].eqNullSafe(gone["marked_id"]), "left_anti")
-    several = docs.join(mixed, docs["doc_id"].eqNullSafe(mixed["marked_id"]), "left_semi")
-    return once.unionByName(several.dropDuplicates(["doc_id", "text"]))
+    return kept_documents(docs, exact_duplicates(docs))

@@ -168,6 +168,8 @@ class Labeller:
 
     def shares(self, texts: Sequence[str]) -> np.ndarray:
         """Each text's share of every language, by its words' probabilities; zeros without words."""
+        if not self.field.labels:
+            return np.zeros((len(texts), 0))
         if len(self.rows) > REMEMBERED_WORDS:
             self.forget()
         parts = [self._rows(find_words(t.lower())) for t in texts]

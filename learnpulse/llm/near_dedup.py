@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from learnpulse.llm.components import components
 from learnpulse.llm.hashing import mix, runs, slices
-from learnpulse.llm.storage import stored, without_documents
+from learnpulse.llm.storage import kept_documents, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -220,6 +220,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest ``doc_id`` of each class only, all columns as they were."""
-    return without_documents(
-        docs, stored(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "near-duplicates")
-    )
+    return kept_documents(docs, near_duplicates(docs))

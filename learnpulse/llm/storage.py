@@ -24,3 +24,16 @@ def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``ids``, where null equals null."""
     marked = ids.select(F.col("doc_id").alias("marked_id"))
     return docs.join(marked, docs["doc_id"].eqNullSafe(marked["marked_id"]), "left_anti")
+
+
+def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` (``doc_id, kept``) keeps, all columns as they were.
+
+    An id with decisions of both kinds stands for repeated rows; one of each
+    text stays.
+    """
+    by_id = decisions.groupBy("doc_id").agg(F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("all_stay"))
+    marked = stored(by_id.filter("not all_stay"), "dropped-documents")
+    mixed = marked.filter("stays").select(F.col("doc_id").alias("marked_id"))
+    several = docs.join(mixed, docs["doc_id"].eqNullSafe(mixed["marked_id"]), "left_semi")
+    return without_documents(docs, marked).unionByName(several.dropDuplicates(["doc_id", "text"]))
