@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnpulse.llm.hashing import mix
+from learnpulse.llm.storage import sampled
 
 #: Weights of features, shared by hash. Feature 0 says nothing.
 BUCKETS = 1 << 18
@@ -220,21 +221,18 @@ def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` of every document.
 
     Documents whose id's CRC-32 is a multiple of ``folds`` are held out. The
-    field is fitted on a sample of ``SAMPLE_DOCUMENTS`` others with a ``lang``,
+    field is fitted on a sample of about ``SAMPLE_DOCUMENTS`` others with a ``lang``,
     and predicts from the whole text alone. ``score`` is the share of the text
     in the language. A text that is null or has no letter is ``und`` with score
     0; so is every text if no document has a language.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = (
-        docs.filter(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang", F.xxhash64("doc_id").alias("order"))
-        .orderBy("order", "text")
-        .limit(SAMPLE_DOCUMENTS)
-    )
-    field = fit([(r["text"], r["lang"]) for r in sample.collect()])
+    labelled = docs.filter(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    excerpts = labelled.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
+    sample = sorted(map(tuple, sampled(excerpts, SAMPLE_DOCUMENTS).collect()))
+    field = fit([(text, lang) for _, text, lang in sample])
     shared = docs.sparkSession.sparkContext.broadcast(field)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    labelled = rows.mapInArrow(_label(shared), f"doc_id {id_type}, lang_pred string, score double")
-    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = rows.mapInArrow(_label(shared), f"doc_id {id_type}, lang_pred string, score double")
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

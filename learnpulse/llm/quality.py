@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnpulse.llm.hashing import mix, word_hashes
-from learnpulse.llm.storage import stored, without_documents
+from learnpulse.llm.storage import sampled, stored, without_documents
 
 #: Size of both models.
 BUCKETS = 1 << 16
@@ -113,7 +113,7 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
     """``doc_id, log_weight, draw, kept`` of every document.
 
-    ``labels`` (``doc_id, quality``) names good documents by quality 1. Up to
+    ``labels`` (``doc_id, quality``) names good documents by quality 1. About
     ``GOOD_SAMPLE`` of them are looked at; the raw model counts all documents.
     The ``k`` highest draws are kept. By default ``k`` is the number of
     documents that weigh at least as much as all but the lowest few of the good
@@ -124,14 +124,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    order = F.xxhash64("doc_id", F.lit(seed))
     good = stored(
-        labels.filter("quality = 1 and doc_id is not null")
-        .select("doc_id")
-        .distinct()
-        .orderBy(order)
-        .limit(GOOD_SAMPLE),
-        "good-documents",
+        sampled(labels.filter("quality = 1").select("doc_id").distinct(), GOOD_SAMPLE, seed), "good-documents"
     )
     fit = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(2)) == 0
     marked = rows.join(F.broadcast(good.filter(fit).withColumn("good", F.lit(True))), "doc_id", "left")

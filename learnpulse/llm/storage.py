@@ -37,3 +37,13 @@ def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     mixed = marked.filter("stays").select(F.col("doc_id").alias("marked_id"))
     several = docs.join(mixed, docs["doc_id"].eqNullSafe(mixed["marked_id"]), "left_semi")
     return without_documents(docs, marked).unionByName(several.dropDuplicates(["doc_id", "text"]))
+
+
+def sampled(rows: DataFrame, n: int, seed: int = 0) -> DataFrame:
+    """About ``n`` of the rows with a ``doc_id``, chosen by its hash; all if there are fewer.
+
+    Each task picks its own rows, so what is collected does not grow with the table.
+    """
+    share = n / max(rows.count(), n)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) * F.lit(2.0**-53)
+    return rows.filter(F.col("doc_id").isNotNull() & (place < share))
