@@ -1,7 +1,7 @@
 """Column expressions shared by the batch and streaming jobs."""
 
 from learnpulse.functions.ip import ip_bucket, ip_to_long
-from learnpulse.functions.json import is_json_object, object_keys, text_fields
+from learnpulse.functions.json import is_json_object, object_keys
 from learnpulse.functions.numbers import percent_text, safe_ratio
 from learnpulse.functions.text import (
     composite_key,
@@ -40,6 +40,5 @@ __all__ = [
     "strip_numbering",
     "strip_trailing_tabs",
     "tab_fields",
-    "text_fields",
     "update_stamp",
 ]

@@ -14,10 +14,14 @@ def _c(col: Column | str) -> Column:
 def object_keys(value: Column | str) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not one.
 
-    NULL, empty text, cut-off JSON, arrays and scalars all give NULL. Strings
-    may be single- or double-quoted; keys must be quoted.
+    NULL, empty text, cut-off JSON, arrays, scalars and an object with anything
+    after it all give NULL. Strings may be single- or double-quoted; keys must be
+    quoted.
     """
-    return F.json_object_keys(_c(value))
+    text = _c(value)
+    # The parser stops at the object's end; as the only element of an array, it must be all there is.
+    alone = text.rlike(r"\}\s*\z") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(alone, F.json_object_keys(text))
 
 
 def is_json_object(value: Column | str) -> Column:
@@ -26,17 +30,3 @@ def is_json_object(value: Column | str) -> Column:
 
 def text_fields_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
-
-
-def text_fields(value: Column | str, names: list[str]) -> list[Column]:
-    """Each named key of a JSON object as text, keyed exactly (case-sensitive).
-
-    A string gives its text, a number or boolean its JSON text, JSON null gives
-    NULL and an absent key gives empty text.
-    """
-    parsed = F.from_json(_c(value), text_fields_schema(names))
-    keys = object_keys(value)
-    return [
-        F.when(F.array_contains(keys, n), parsed.getField(n)).otherwise(F.lit("")).alias(n)
-        for n in names
-    ]

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 # text; ``$`` would also match before a final line break.
 TRAILING_TABS = r"\t+\z"
 STRICT_INT = r"^[+-]?[0-9]+\z"
-# Leading run of ASCII digits, or any run of dots. The first branch also matches
-# the empty string at position 0, which is why a dot in first position survives.
-NUMBERING = r"(^[0-9]*)|([.]*)"
+# The digits a text starts with, and every dot that is not its first character.
+NUMBERING = r"^[0-9]+|(?!^)[.]"
 
 
 def _c(col: Column | str) -> Column:

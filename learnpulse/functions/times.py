@@ -46,15 +46,11 @@ def epoch_millis(ts: Column | str) -> Column:
 def day_bucket(ms: Column | str, time_zone: str | None = None) -> Column:
     """``yyyyMMdd`` day of epoch milliseconds.
 
-    With ``time_zone=None`` the session zone decides. For ``'UTC'`` the day is
-    computed by integer arithmetic, independent of the session; midnight belongs
-    to the new day.
+    With ``time_zone=None`` the session zone decides; a named zone gives the same
+    day in every session. Midnight belongs to the new day.
     """
     c = F.col(ms) if isinstance(ms, str) else ms
-    if time_zone in ("UTC", "Z", "+00:00"):
-        days = F.floor(c / F.lit(DAY_MS)).cast("int")
-        return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
     if time_zone is None:
         return F.date_format(F.timestamp_millis(c), "yyyyMMdd")
-    local = F.from_utc_timestamp(F.timestamp_millis(c), time_zone)
-    return F.date_format(F.to_utc_timestamp(local, "UTC"), "yyyyMMdd")
+    local = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(c), time_zone))
+    return F.date_format(F.date_from_unix_date(F.floor(local / F.lit(DAY_MS)).cast("int")), "yyyyMMdd")

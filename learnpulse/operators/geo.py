@@ -4,9 +4,9 @@ The lookup is a range join. Each range is expanded to the /16 buckets it
 covers, so an address meets only the ranges of its own bucket through an
 equality join and ``between`` then picks the one range holding it. For
 non-overlapping ranges the expanded table has at most ranges + 65,536 rows,
-whatever the traffic; its size is measured before it is broadcast, and above
-the limit the join falls back to a shuffle on the bucket (pre-aggregated per
-address where only counts are needed, so a frequent proxy address is one row).
+whatever the traffic. Spark picks the join from the table's size, and splits the
+partition of a frequent address if it has to shuffle; where only counts are
+needed, clicks are counted per address first.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from learnpulse.functions.ip import BUCKET_BITS, ip_bucket, ip_to_long
 from learnpulse.functions.text import pipe_field_count, region_field
 
 MAX_IP = 4_294_967_295
-# Largest expanded lookup (rows) that is shipped whole to every executor.
-MAX_BROADCAST_LOOKUP_ROWS = 5_000_000
 
 
 def _good_bounds() -> Column:
@@ -28,9 +26,17 @@ def _good_bounds() -> Column:
 
 
 def range_lookup(ranges: DataFrame) -> DataFrame:
-    """``(bucket, start_ip, end_ip, province)`` for every bucket a range covers."""
+    """``(bucket, start_ip, end_ip, province)`` for every bucket a range covers.
+
+    A range that reaches past the address space counts for the part inside.
+    """
+    inside = ranges.select(
+        F.greatest("start_ip", F.lit(0).cast("long")).alias("start_ip"),
+        F.least("end_ip", F.lit(MAX_IP).cast("long")).alias("end_ip"),
+        "region",
+    )
     buckets = F.sequence(ip_bucket("start_ip"), ip_bucket("end_ip"))
-    return ranges.where(_good_bounds()).select(
+    return inside.where("start_ip <= end_ip").select(
         F.explode(buckets).alias("bucket"),
         "start_ip",
         "end_ip",
@@ -38,24 +44,18 @@ def range_lookup(ranges: DataFrame) -> DataFrame:
     )
 
 
-def lookup_size(ranges: DataFrame) -> int:
-    """Rows of ``range_lookup(ranges)``, computed from the range bounds alone."""
-    span = ip_bucket("end_ip") - ip_bucket("start_ip") + F.lit(1)
-    row = ranges.where(_good_bounds()).agg(F.sum(span).alias("n")).first()
-    return int(row["n"] or 0)
-
-
 def locate(events: DataFrame, ranges: DataFrame, ip_num: str = "ip_num") -> DataFrame:
     """Left join each event to the range holding ``ip_num``; adds ``province`` and ``located``.
 
+    ``ranges`` is the table of ranges, or a ``range_lookup`` of it made before.
+
     ``province`` is the third '|'-separated field of the range's region (empty
     text when the region is shorter), NULL when the address is NULL or in no
     range. Every event appears once, provided the ranges do not overlap
     (``range_problems`` checks that).
     """
-    lookup = range_lookup(ranges).withColumn("located", F.lit(True))
-    if lookup_size(ranges) <= MAX_BROADCAST_LOOKUP_ROWS:
-        lookup = F.broadcast(lookup)
+    lookup = ranges if "bucket" in ranges.columns else range_lookup(ranges)
+    lookup = lookup.withColumn("located", F.lit(True))
     ev = events.withColumn("_bucket", ip_bucket(ip_num))
     cond = (ev["_bucket"] == lookup["bucket"]) & ev[ip_num].between(
         lookup["start_ip"], lookup["end_ip"]
@@ -167,7 +167,6 @@ def range_problems(ranges: DataFrame) -> DataFrame:
 __all__ = [
     "BUCKET_BITS",
     "locate",
-    "lookup_size",
     "province_clicks",
     "range_lookup",
     "range_problems",

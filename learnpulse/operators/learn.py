@@ -9,7 +9,7 @@ of digits; anything else is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.functions.json import is_json_object, text_fields_schema
@@ -34,37 +34,79 @@ LEARN_FIELDS = list(LEARN_TYPES)
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    """JSON-object records with the twelve typed fields, before de-duplication."""
-    schema = text_fields_schema(LEARN_FIELDS)
-    raw = records.where(is_json_object("value")).select(
-        *RECORD_ID, "value", F.from_json("value", schema).alias("j")
+    """Each record with ``is_object`` and the twelve typed fields, parsing its value once."""
+    # Absent keys and JSON null are both NULL. Text that is no JSON string is NULL too.
+    parsed = records.select(
+        *RECORD_ID,
+        F.when(is_json_object("value"), F.from_json("value", text_fields_schema(LEARN_FIELDS))).alias("j"),
+        F.schema_of_variant(
+            F.try_variant_get(F.try_parse_json("value"), "$.sourceType", "variant")
+        ).alias("source_kind"),
     )
-    # Absent keys and JSON null are both NULL here; text fields stay verbatim.
+    j, text = F.col("j"), F.coalesce(F.col("source_kind") == "STRING", F.lit(True))
     typed = [
-        (F.col("j").getField(n) if t == "string" else strict_int(F.col("j").getField(n), t)).alias(n)
+        (F.when(text, j.getField(n)) if t == "string" else strict_int(j.getField(n), t)).alias(n)
         for n, t in LEARN_TYPES.items()
     ]
-    return raw.select(*RECORD_ID, "value", *typed)
+    # The generator keeps the optimizer from copying the parse into later filters.
+    row = F.struct(j.isNotNull().alias("is_object"), *typed)
+    return parsed.select(*RECORD_ID, F.inline(F.array(row)))
+
+
+def _reason() -> Column:
+    """Why a typed record cannot be used, or NULL."""
+    return (
+        F.when(~F.col("is_object"), F.lit("bad_json"))
+        .when(F.greatest(*(F.col(n).isNull() for n in LEARN_FIELDS)), F.lit("bad_field"))
+        .when((F.col("te") < F.col("ts")) | (F.col("pe") < F.col("ps")), F.lit("bad_range"))
+    )
 
 
 def parse_learn_log(records: DataFrame) -> DataFrame:
     """One row per JSON-object record with its twelve typed fields."""
-    parsed = _typed(records.select(*RECORD_ID, "value"))
-    return distinct_records(parsed.drop("value")).select("partition", "offset", *LEARN_FIELDS)
+    parsed = _typed(records).where("is_object").drop("is_object")
+    return distinct_records(parsed).select("partition", "offset", *LEARN_FIELDS)
 
 
 def learn_rejects(records: DataFrame) -> DataFrame:
     """Unusable records: ``bad_json``, then ``bad_field`` (a NULL field), then ``bad_range``."""
-    recs = records.select(*RECORD_ID, "value")
-    good_json = recs.where(is_json_object("value"))
-    typed = _typed(good_json)
-    any_null = F.lit(False)
-    for n in LEARN_FIELDS:
-        any_null = any_null | F.col(n).isNull()
-    reason = F.when(any_null, F.lit("bad_field")).when(
-        (F.col("te") < F.col("ts")) | (F.col("pe") < F.col("ps")), F.lit("bad_range")
-    )
-    field_rejects = typed.select(*RECORD_ID, reason.alias("reason"))
-    json_rejects = recs.where(~is_json_object("value")).select(*RECORD_ID, F.lit("bad_json").alias("reason"))
-    rejected = json_rejects.unionByName(field_rejects).where(F.col("reason").isNotNull())
+    rejected = _typed(records).select(*RECORD_ID, _reason().alias("reason")).where("reason is not null")
     return distinct_records(rejected).select("partition", "offset", "reason")
+
+
+def progress(records: DataFrame, videos: DataFrame) -> DataFrame:
+    """Watched seconds, distinct seconds and completion per learner and video.
+
+    A usable record plays the seconds ``ps`` to ``pe`` (excluded).
+    ``watched_seconds`` counts repeats, ``covered_seconds`` does not, and
+    ``completion`` is the covered share of the video's length in ``videos``
+    (NULL if that is unknown or not positive).
+
+    Equal plays are counted first. Plays sorted by start then each add what lies
+    past the furthest second so far, so no second becomes a row.
+    """
+    usable = _typed(records).where(_reason().isNull()).select(*RECORD_ID, "userId", "videoId", "ps", "pe")
+    plays = distinct_records(usable).groupBy("userId", "videoId", "ps", "pe").agg(F.count(F.lit(1)).alias("n"))
+    lengths = videos.select(F.col("videoid").alias("videoId"), F.col("length").cast("long").alias("length"))
+    earlier = (
+        Window.partitionBy("userId", "videoId").orderBy("ps", "pe").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    start, end, none = F.greatest("ps", F.max("pe").over(earlier)).cast("long"), F.col("pe").cast("long"), F.lit(0)
+    fresh = plays.withColumns({"from": start, "to": end}).join(lengths, "videoId", "left")
+    inside = F.least("to", "length") - F.greatest("from", none.cast("long"))
+    return (
+        fresh.groupBy("userId", "videoId")
+        .agg(
+            F.sum((F.col("to") - F.col("ps")) * F.col("n")).alias("watched_seconds"),
+            F.sum(F.greatest(F.col("to") - F.col("from"), none)).alias("covered_seconds"),
+            F.sum(F.greatest(inside, none)).alias("seen"),
+            F.first("length").alias("length"),
+        )
+        .select(
+            "userId",
+            "videoId",
+            "watched_seconds",
+            "covered_seconds",
+            F.when(F.col("length") > 0, F.col("seen") / F.col("length")).alias("completion"),
+        )
+    )

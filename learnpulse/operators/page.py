@@ -92,19 +92,11 @@ def page_rejects(records: DataFrame, dedup: bool = True) -> DataFrame:
     ``bad_json``: the value is not a JSON object; ``bad_page_id``: a page id is
     NULL, absent or not a 32-bit integer.
     """
-    both = records.select(
-        *RECORD_ID,
-        "value",
-        object_keys("value").alias("_keys"),
-        F.from_json(F.col("value"), text_fields_schema(PAGE_IDS)).alias("_j"),
-    )
-    ids = [F.when(F.array_contains("_keys", n), F.col("_j").getField(n)).otherwise(F.lit("")) for n in PAGE_IDS]
-    ids_ok = is_strict_int(ids[0]) & is_strict_int(ids[1]) & is_strict_int(ids[2])
-    reason = F.when(F.col("_keys").isNull(), F.lit("bad_json")).when(~ids_ok, F.lit("bad_page_id"))
-    rejected = both.select(*RECORD_ID, "value", reason.alias("reason"))
-    if dedup:
-        rejected = distinct_records(rejected)
-    return rejected.where(F.col("reason").isNotNull())
+    parsed = _parsed(records.select(*RECORD_ID, "value", F.col("value").alias("_line")), PAGE_IDS)
+    reason = F.when(~F.col("_object"), F.lit("bad_json")).when(~_valid_ids(), F.lit("bad_page_id"))
+    rejected = parsed.select(*RECORD_ID, F.col("_line").alias("value"), reason.alias("reason"))
+    rejected = rejected.where(F.col("reason").isNotNull())
+    return distinct_records(rejected) if dedup else rejected
 
 
 def path_counts(funnel: DataFrame) -> DataFrame:
@@ -125,6 +117,14 @@ def view_counts(funnel: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
+def exit_rates(funnel: DataFrame) -> DataFrame:
+    """Views per page, those that end a session (next page 0), and their share."""
+    counted = funnel.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("num"), F.count_if(F.col("next_page_id") == 0).alias("exits")
+    )
+    return counted.select("*", (F.col("exits") / F.col("num")).alias("exit_rate"))
+
+
 def merge_views(stored: DataFrame, new_views: DataFrame) -> DataFrame:
     """Add new view counts to stored ones; the neighbour pair is the smaller of the two."""
     s = stored.select(

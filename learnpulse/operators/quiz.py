@@ -15,7 +15,9 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.functions.text import field_count, is_strict_int, strict_int, tab_fields
@@ -83,14 +85,17 @@ def _split(records: DataFrame) -> DataFrame:
     return typed.select(*RECORD_ID, F.inline(F.array(row)))
 
 
-def quiz_answers(records: DataFrame, dedup: bool = True) -> DataFrame:
-    """Valid answers, each record once.
+ANSWER_FIELDS = (*KEY, "questionid", "istrue", "createtime")
+
+
+def quiz_answers(records: DataFrame, dedup: bool = True, fields: Sequence[str] = ANSWER_FIELDS) -> DataFrame:
+    """Valid answers with the chosen fields, each record once.
 
     Each line is split once, and invalid lines are dropped before the
     de-duplicating shuffle. A source that already delivers each record once (a
     topic stream) passes ``dedup=False``.
     """
-    answers = _split(records.select(*RECORD_ID, "value")).where("_ok").drop("_ok")
+    answers = _split(records.select(*RECORD_ID, "value")).where("_ok").select(*RECORD_ID, *fields)
     return distinct_records(answers) if dedup else answers
 
 
@@ -144,6 +149,19 @@ def with_rates(totals: DataFrame, questions_per_point: int = QUESTIONS_PER_POINT
     return totals.withColumn("correct_rate", correct).withColumn("mastery_rate", mastery)
 
 
+def point_leaders(totals: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` learners with the highest mastery of each knowledge point; of equals the smaller id.
+
+    Mastery is compared as one correctly rounded quotient of whole numbers, so
+    equal fractions tie whatever their parts.
+    """
+    exact = F.col("qz_count") * F.col("qz_istrue") / F.col("qz_sum")
+    order = Window.partitionBy("courseid", "pointid").orderBy(exact.desc(), "userid")
+    return totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "courseid", "pointid", "rank", "userid", "mastery_rate"
+    )
+
+
 def mastery_table(totals: DataFrame) -> DataFrame:
     """The serving layout of the mastery table (detail columns, no stamps)."""
     return totals.select(

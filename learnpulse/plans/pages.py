@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnpulse.functions.text import region_field as field
 from learnpulse.operators import geo, page
+from learnpulse.session import run_folder
+from learnpulse.sinks.tables import written
 from learnpulse.sources.tables import read_records, read_table
 
 PAGE_RECORDS = "page_records"
@@ -28,8 +30,9 @@ def parse_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page records unusable for the funnel, with their first failing reason."""
-    return page.page_rejects(_records(spark, data_dir)).select("partition", "offset", "value", "reason")
+    """Page records unusable for the funnel, with their first failing reason, as written to a quarantine table."""
+    rejects = page.page_rejects(_records(spark, data_dir)).select("partition", "offset", "value", "reason")
+    return written(spark, rejects, run_folder(spark, "page_log_quarantine"), "page_quarantine")
 
 
 def page_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +40,11 @@ def page_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.path_counts(funnel).select(*page.PAGE_IDS, "num")
 
 
+def page_exit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of views per page that end a session."""
+    return page.exit_rates(page.funnel_rows(_records(spark, data_dir)))
+
+
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.view_counts(page.funnel_rows(_records(spark, data_dir)))
 

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from learnpulse.functions.text import field_count
 from learnpulse.operators import quiz
 from learnpulse.operators.quiz import KEY
+from learnpulse.session import run_folder
+from learnpulse.sinks.tables import written
 from learnpulse.sources.tables import RECORD_ID, distinct_records, read_records
 
 QUIZ_RECORDS = "qz_records"
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quiz.quiz_answers(read_records(spark, data_dir, QUIZ_RECORDS))
+def _answers(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Valid answers; naming the ``fields`` a job needs keeps the others out of the shuffle."""
+    return quiz.quiz_answers(read_records(spark, data_dir, QUIZ_RECORDS), fields=fields or quiz.ANSWER_FIELDS)
 
 
 def field_count_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +47,24 @@ def typed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quiz_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected quiz records with their first failing reason."""
+    """Rejected quiz records with their first failing reason, as written to a quarantine table."""
     rejects = quiz.quiz_rejects(read_records(spark, data_dir, QUIZ_RECORDS))
-    return rejects.select("partition", "offset", "value", "reason")
+    rejects = rejects.select("partition", "offset", "value", "reason")
+    return written(spark, rejects, run_folder(spark, "quiz_log_quarantine"), "quiz_quarantine")
+
+
+def quiz_point_leaderboard(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The top ``n`` learners of each knowledge point by mastery."""
+    return quiz.point_leaders(quiz.quiz_totals(_answers(spark, data_dir)), n)
 
 
 def quiz_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quiz.quiz_totals(_answers(spark, data_dir)).select(*KEY, "qz_sum")
+    return _answers(spark, data_dir, *KEY).groupBy(*KEY).agg(F.count(F.lit(1)).alias("qz_sum"))
 
 
 def quiz_correct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quiz.quiz_totals(_answers(spark, data_dir)).select(*KEY, "qz_istrue")
+    answers = _answers(spark, data_dir, *KEY, "istrue")
+    return answers.groupBy(*KEY).agg(F.count_if(F.col("istrue") == "1").alias("qz_istrue"))
 
 
 def quiz_correct_rate(spark: SparkSession, data_dir: str) -> DataFrame:

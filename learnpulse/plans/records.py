@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from learnpulse.functions.text import strip_numbering as clean_numbering
 from learnpulse.functions.times import day_bucket as day_of, epoch_millis
-from learnpulse.operators import learn, offsets
+from learnpulse.operators import learn, offsets, signup
+from learnpulse.session import run_folder
+from learnpulse.sinks.tables import written
 from learnpulse.sources.tables import (
     QUIZ_GROUP,
     QUIZ_TOPIC,
@@ -35,10 +37,10 @@ def record_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Epoch milliseconds of each record and its ``yyyyMMdd`` day in UTC."""
+    """Epoch milliseconds of each record and its ``yyyyMMdd`` day in the session zone."""
     recs = distinct_records(read_records(spark, data_dir, QUIZ_RECORDS).select(*RECORD_ID, "timestamp"))
     ms = epoch_millis("timestamp")
-    return recs.select("partition", "offset", ms.alias("ms"), day_of(ms, "UTC").alias("day"))
+    return recs.select("partition", "offset", ms.alias("ms"), day_of(ms).alias("day"))
 
 
 def stream_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -68,7 +70,8 @@ def offset_ledger(spark: SparkSession, data_dir: str, group: str = QUIZ_GROUP) -
     """The ledger after consuming the whole quiz topic under ``group``."""
     recs = read_records(spark, data_dir, QUIZ_RECORDS).select("topic", "partition", "offset")
     updates = offsets.next_offsets(recs, group)
-    return offsets.upsert_ledger(read_table(spark, data_dir, LEDGER), updates)
+    ledger = offsets.upsert_ledger(read_table(spark, data_dir, LEDGER), updates)
+    return written(spark, ledger, run_folder(spark, "offset_ledger"), LEDGER)
 
 
 def strip_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,19 @@ def parse_learn_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learn.learn_rejects(read_records(spark, data_dir, "learn_records"))
+    """Unusable course-learning records with one reason each, as written to a quarantine table."""
+    rejects = learn.learn_rejects(read_records(spark, data_dir, "learn_records"))
+    return written(spark, rejects, run_folder(spark, "learn_log_quarantine"), "learn_quarantine")
+
+
+def learn_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched seconds and completion per learner and video."""
+    return learn.progress(read_records(spark, data_dir, "learn_records"), read_table(spark, data_dir, "videos"))
+
+
+def register_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per day and channel."""
+    return signup.daily(read_records(spark, data_dir, "register_records"))
 
 
 RECORD_DEDUP_SQL = """

@@ -18,7 +18,6 @@ from learnpulse.functions.text import (
 from learnpulse.functions.text import (
     decode_id_list,
     encode_id_list,
-    split_composite_key,
 )
 from learnpulse.functions.times import format_stamp
 from learnpulse.operators import geo, merge, offsets, page, quiz
@@ -51,11 +50,6 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select(*KEY, label_of(*KEY).alias("label"))
 
 
-def composite_key_round_trip(labels: DataFrame) -> DataFrame:
-    """Ids read back from labels; equal to the original ids for every row."""
-    return labels.select(*[c.alias(k) for c, k in zip(split_composite_key("label", 3), KEY, strict=True)])
-
-
 def id_list_codec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored question id text to a list and back; the round trip is exact."""
     h = read_table(spark, data_dir, HISTORY)

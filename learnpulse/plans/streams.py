@@ -1,7 +1,6 @@
 """Streaming jobs over landed topic tables, run until they have caught up.
 
-Each job streams a topic table through the landed-topic source, writes its
-serving tables under a new run folder of the state root, stops gracefully once
+Each job streams a topic table as files, writes its serving tables under a new run folder of the state root, stops gracefully once
 everything available has been processed, and returns the final table.
 """
 
@@ -10,17 +9,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from learnpulse.functions.text import decode_id_list
-from learnpulse.operators import merge, offsets
+from learnpulse.operators import merge, offsets, page, quiz
 from learnpulse.operators.quiz import KEY
 from learnpulse.session import run_folder
-from learnpulse.sinks.tables import ServingTable
+from learnpulse.sinks.tables import ChangeTable, ServingTable
 from learnpulse.sources.tables import (
     PAGE_GROUP,
+    PAGE_TOPIC,
     QUIZ_GROUP,
     QUIZ_TOPIC,
     RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    distinct_records,
+    read_records,
     read_table,
     table_path,
 )
@@ -31,11 +34,41 @@ from learnpulse.streaming import jobs
 ARCHIVE_CHECK_CLOCK = dt.datetime(2026, 3, 31, 10, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def _stream(spark, data_dir, name, root, label, pace: jobs.Pace, starting=None):
+UNCAPPED = jobs.Pace(3, None)
+
+
+def _no_records(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], RECORD_SCHEMA)
+
+
+def _stream(spark, data_dir, name, root, pace: jobs.Pace, group=None, topic=None) -> DataFrame:
+    """A landed topic as a stream of files, each record once.
+
+    The records, for a take-over those from the ``group``'s saved positions on,
+    are first written as files of at most one partition's share of a batch;
+    a batch then takes as many files as the topic has partitions.
+    """
+    records = read_records(spark, data_dir, name)
+    if group:
+        records = offsets.resume_from_offsets(records, read_table(spark, data_dir, "offset_manager"), group, topic)
+    else:
+        records = distinct_records(records)
+    path, cap = f"{root}/landed/{name}", pace.max_offsets_per_partition
+    block = F.floor(F.col("offset") / F.lit(cap or 1_000_000))
+    placed = records.repartition("partition", block).sortWithinPartitions("partition", "offset")
+    placed.write.option("maxRecordsPerFile", cap or 0).parquet(path)
+    stream = spark.readStream.schema(RECORD_SCHEMA)
+    if cap:
+        partitions = read_records(spark, data_dir, name).select("partition").distinct().count()
+        stream = stream.option("maxFilesPerTrigger", max(partitions, 1))
+    return stream.parquet(path)
+
+
+def _offset_stream(spark, data_dir, name, root, label, pace: jobs.Pace) -> DataFrame:
+    """A landed topic served with a broker's offsets and its cap per partition."""
     return read_topic_stream(
         spark,
         table_path(data_dir, name),
-        starting_offsets=starting,
         max_offsets_per_partition=pace.max_offsets_per_partition,
         checkpoint=f"{root}/_checkpoints/{label}",
     )
@@ -60,19 +93,16 @@ def quiz_mastery_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jo
     """Quiz totals, accuracy and mastery per key, kept current from the quiz topic."""
     root = run_folder(spark, "quiz_mastery_stream")
     ledger = read_table(spark, data_dir, "offset_manager")
+    records = _stream(spark, data_dir, "qz_records", root, pace)
     queries = jobs.start_quiz_mastery(
-        _stream(spark, data_dir, "qz_records", root, "mastery", pace),
-        root,
-        QUIZ_GROUP,
-        pace,
-        ledger_seed=ledger,
-        quarantine_records=_stream(spark, data_dir, "qz_records", root, "quarantine", pace),
+        records, root, QUIZ_GROUP, pace, ledger_seed=ledger, quarantine_records=records
     )
     jobs.run_until_caught_up(queries)
     return jobs.read_quiz_tables(spark, root)
 
 
-def _page_job(spark, data_dir, label, funnel, provinces, pace: jobs.Pace) -> str:
+def _page_job(spark, data_dir, label, funnel, provinces, pace: jobs.Pace, stored=None) -> str:
+    """Run the page job until it has caught up; with ``stored`` tables it takes over from them."""
     root = run_folder(spark, label)
     writer = jobs.PageTablesWriter(
         spark,
@@ -81,9 +111,10 @@ def _page_job(spark, data_dir, label, funnel, provinces, pace: jobs.Pace) -> str
         PAGE_GROUP,
         funnel=funnel,
         provinces=provinces,
-        seeds={"offset_manager": read_table(spark, data_dir, "offset_manager")},
+        seeds={"offset_manager": read_table(spark, data_dir, "offset_manager"), **(stored or {})},
     )
-    query = jobs.start_page_job(_stream(spark, data_dir, "page_records", root, "pages", pace), writer, pace)
+    saved = (PAGE_GROUP, PAGE_TOPIC) if stored else ()
+    query = jobs.start_page_job(_stream(spark, data_dir, "page_records", root, pace, *saved), writer, pace)
     jobs.run_until_caught_up([query])
     return root
 
@@ -107,7 +138,7 @@ def province_top_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jo
 def stream_micro_batches(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
     """Records and offset runs per micro-batch and partition under the 3-second, capped trigger."""
     root = run_folder(spark, "stream_micro_batches")
-    query = jobs.start_batch_ledger(_stream(spark, data_dir, "qz_records", root, "batches", pace), root, pace)
+    query = jobs.start_batch_ledger(_offset_stream(spark, data_dir, "qz_records", root, "batches", pace), root, pace)
     jobs.run_until_caught_up([query])
     return jobs.read_batch_ledger(spark, root)
 
@@ -121,30 +152,37 @@ def raw_log_archive(
 ) -> DataFrame:
     """Raw quiz values archived as compressed text by topic and processing day, read back."""
     root = run_folder(spark, "raw_log_archive")
-    records = _stream(spark, data_dir, "qz_records", root, "archive", pace)
+    records = _stream(spark, data_dir, "qz_records", root, pace)
     query = jobs.start_raw_archive(records, f"{root}/archive", f"{root}/_checkpoints/archive", codec, clock, pace)
     jobs.run_until_caught_up([query])
     return jobs.read_archive(spark, f"{root}/archive")
 
 
-def saved_starting_offsets(ledger: DataFrame, group: str, topic: str) -> dict:
-    """``startingOffsets`` for a first start from a group's saved positions (one row per partition)."""
-    rows = offsets.saved_offsets(ledger, group, topic).collect()
-    return {topic: {str(r["partition"]): int(r["untilOffset"]) for r in rows}} if rows else {}
+def quiz_mastery_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = UNCAPPED) -> DataFrame:
+    """Resume the quiz topic at the saved offsets and add new answers to the stored totals."""
+    root = run_folder(spark, "quiz_mastery_takeover")
+    stored = tuple(read_table(spark, data_dir, t) for t in ("qz_point_history", "qz_point_detail"))
+    no_answers = merge.take_over_quiz(quiz.quiz_totals(quiz.quiz_answers(_no_records(spark))), *stored)
+    no_answers = no_answers.withColumn("updatetime", F.lit(None).cast("string"))
+    ChangeTable(spark, root, "qz_point_history", KEY).seed(no_answers.select(*jobs.HISTORY_COLUMNS))
+    ChangeTable(spark, root, "qz_point_detail", KEY).seed(no_answers.select(*jobs.DETAIL_COLUMNS))
+    records = _stream(spark, data_dir, "qz_records", root, pace, QUIZ_GROUP, QUIZ_TOPIC)
+    ledger = read_table(spark, data_dir, "offset_manager")
+    jobs.run_until_caught_up(jobs.start_quiz_mastery(records, root, QUIZ_GROUP, pace, ledger, stored=stored))
+    return jobs.read_quiz_tables(spark, root).drop("updatetime")
 
 
-def quiz_mastery_takeover_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace(3, None)) -> DataFrame:
-    """Resume the quiz topic at the saved offsets and fold new answers into frozen stored totals."""
-    root = run_folder(spark, "quiz_mastery_takeover")
-    starting = saved_starting_offsets(read_table(spark, data_dir, "offset_manager"), QUIZ_GROUP, QUIZ_TOPIC)
-    queries = jobs.start_quiz_mastery(
-        _stream(spark, data_dir, "qz_records", root, "mastery", pace, starting), root, QUIZ_GROUP, pace
-    )
-    jobs.run_until_caught_up(queries)
-    streamed = ServingTable(spark, root, "qz_point_detail").read()
-    history = ServingTable(spark, root, "qz_point_history").read()
-    new_totals = streamed.join(history.select(*KEY, "questionids"), KEY)
-    new_totals = new_totals.withColumn("questions", decode_id_list("questionids"))
-    return merge.take_over_quiz(
-        new_totals, read_table(spark, data_dir, "qz_point_history"), read_table(spark, data_dir, "qz_point_detail")
-    )
+def page_totals_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = UNCAPPED) -> DataFrame:
+    """Resume the page topic at the saved offsets and add new views to the stored page table."""
+    stored = read_table(spark, data_dir, "page_jump_rate")
+    root = _page_job(spark, data_dir, "page_totals_takeover", True, False, pace, {"page_jump_rate": stored})
+    pages = ServingTable(spark, root, "page_jump_rate").read()
+    return page.funnel_rates(stored.drop("jump_rate")) if pages is None else pages
+
+
+def province_totals_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = UNCAPPED) -> DataFrame:
+    """Resume the page topic at the saved offsets and add new clicks to the stored province totals."""
+    stored = read_table(spark, data_dir, "tmp_city_num_detail")
+    root = _page_job(spark, data_dir, "province_totals_takeover", False, True, pace, {"tmp_city_num_detail": stored})
+    totals = ServingTable(spark, root, "tmp_city_num_detail").read()
+    return stored if totals is None else totals

@@ -8,25 +8,40 @@ recomputes the same version from the same input and overwrites it: writes are
 safe to repeat. Readers take the newest complete version.
 
 This rewrites the whole table per version, which suits the fixed-size page
-and province tables. Large keyed tables (per-learner state) are better served
-by a database ``MERGE`` from a staging table (``jdbc_merge``), which touches
-only the keys of a batch.
+and province tables. ``ChangeTable`` is for large keyed tables such as
+per-learner totals: a batch writes only the keys it changed.
 """
 
 from __future__ import annotations
 
-from pyarrow import fs
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnpulse.sinks.upsert import keyed_update, keyed_upsert
 
 _PREFIX = "v="
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" in path or path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` in ``path`` that Spark finished writing.
+
+    Listed by the file system that Spark writes ``path`` to. Only a missing
+    folder means there are none; any other storage error is raised, so a caller
+    never takes a full table for an empty one.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(conf)
+    if not files.exists(folder):
+        return []
+    found = []
+    for status in files.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and files.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len(prefix) :]))
+    return sorted(found)
 
 
 class ServingTable:
@@ -40,18 +55,7 @@ class ServingTable:
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        filesystem, base = _filesystem(self.path)
-        try:
-            infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
-        except (FileNotFoundError, OSError):
-            return []
-        found = []
-        for info in infos:
-            if info.type == fs.FileType.Directory and info.base_name.startswith(_PREFIX):
-                done = filesystem.get_file_info(f"{info.path}/_SUCCESS")
-                if done.type == fs.FileType.File:
-                    found.append(int(info.base_name[len(_PREFIX) :]))
-        return sorted(found)
+        return complete_folders(self.spark, self.path, _PREFIX)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (below ``before`` when given), or None."""
@@ -86,3 +90,52 @@ class ServingTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Replace the whole contents (nothing of earlier versions remains)."""
         self.write(rows, version)
+
+
+class ChangeTable:
+    """A keyed table kept as the rows that each batch changed.
+
+    A batch writes the new values of its keys to its own folder, which a replay
+    overwrites. Readers take each key's row from the latest batch. ``seed``
+    stores what was there before the first batch, and ``compact`` all current
+    rows together, from which readers then start.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str]):
+        self.spark = spark
+        self.keys = list(keys)
+        self.changes = f"{root.rstrip('/')}/{name}/changes"
+        self.whole = f"{root.rstrip('/')}/{name}/whole"
+
+    def seed(self, rows: DataFrame) -> None:
+        self.write(rows, -1)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        turn = batch + 1
+        rows.withColumn("_turn", F.lit(turn)).write.mode("overwrite").parquet(f"{self.changes}/{_PREFIX}{turn:012d}")
+
+    def read(self) -> DataFrame | None:
+        """The current row of every key, or None before the first batch."""
+        whole = complete_folders(self.spark, self.whole, _PREFIX)[-1:]
+        later = [b for b in complete_folders(self.spark, self.changes, _PREFIX) if not whole or b > whole[0]]
+        parts = [(self.whole, b) for b in whole] + [(self.changes, b) for b in later]
+        if not parts:
+            return None
+        rows = self.spark.read.parquet(*(f"{folder}/{_PREFIX}{b:012d}" for folder, b in parts))
+        columns = [c for c in rows.columns if c not in (*self.keys, "_turn")]
+        latest = F.max_by(F.struct(*columns), "_turn").alias("latest")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+
+    def compact(self) -> None:
+        """Store all current rows together, so that reading need not go through every batch."""
+        batches = complete_folders(self.spark, self.changes, _PREFIX)
+        if batches:
+            rows = self.read().withColumn("_turn", F.lit(batches[-1]))
+            rows.write.mode("overwrite").parquet(f"{self.whole}/{_PREFIX}{batches[-1]:012d}")
+
+
+def written(spark: SparkSession, rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """``rows`` written as the table ``name`` under ``folder``, and the table read back."""
+    table = ServingTable(spark, folder, name)
+    table.replace(rows, table.next_version())
+    return table.read()

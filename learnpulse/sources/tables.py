@@ -83,14 +83,3 @@ def record_payload(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )
-
-
-def state_table_scan(table: DataFrame, columns: list[str], predicate=None) -> DataFrame:
-    """Chosen columns of a stored table, whole or restricted by a predicate.
-
-    The predicate and projection reach the Parquet scan as pushed filters and
-    a pruned read schema.
-    """
-    if predicate is not None:
-        table = table.where(predicate)
-    return table.select(*columns)

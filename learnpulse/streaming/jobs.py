@@ -29,9 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from learnpulse.functions.text import is_strict_int, strict_int, tab_fields
 from learnpulse.functions.times import format_day, format_stamp
 from learnpulse.operators import geo, offsets, page, quiz
-from learnpulse.operators.merge import merge_counts
+from learnpulse.operators.merge import merge_counts, take_over_pages, take_over_quiz
 from learnpulse.operators.quiz import KEY
-from learnpulse.sinks.tables import ServingTable
+from learnpulse.sinks.tables import ChangeTable, ServingTable
 
 
 @dataclass(frozen=True)
@@ -138,12 +138,17 @@ def quiz_state_updates(records: DataFrame) -> DataFrame:
 
 
 class QuizTablesWriter:
-    """``foreachBatch`` sink: changed keys to history and detail, then the ledger."""
+    """``foreachBatch`` sink: changed keys to history and detail, then the ledger.
+
+    ``stored`` are the history and detail tables of an earlier run. They are read
+    as they are now, stay as they are, and count into every total.
+    """
 
     def __init__(self, spark: SparkSession, root: str, group: str, ledger_seed: DataFrame | None = None,
-                 clock: dt.datetime | None = None):
-        self.history = ServingTable(spark, root, "qz_point_history")
-        self.detail = ServingTable(spark, root, "qz_point_detail")
+                 clock: dt.datetime | None = None, stored: tuple[DataFrame, DataFrame] | None = None):
+        self.history = ChangeTable(spark, root, "qz_point_history", KEY)
+        self.detail = ChangeTable(spark, root, "qz_point_detail", KEY)
+        self.stored = stored
         self.ledger = ServingTable(spark, root, "offset_manager")
         self.group = group
         self.ledger_seed = ledger_seed
@@ -161,13 +166,14 @@ class QuizTablesWriter:
                 "createtime",
             )
             totals = quiz.with_rates(totals.withColumn("qz_count", F.size("questions").cast("long")))
-            totals = totals.withColumn("updatetime", stamp).withColumn(
-                "questionids", F.array_join("questions", ",")
-            )
-            self.history.upsert(
-                totals.select(*HISTORY_COLUMNS), KEY, ["questionids", "createtime", "updatetime"], batch_id
-            )
-            self.detail.upsert(totals.select(*DETAIL_COLUMNS), KEY, DETAIL_COLUMNS[3:], batch_id)
+            if self.stored:
+                seen = totals.select(*KEY)
+                totals = take_over_quiz(totals, *(t.join(seen, KEY, "left_semi") for t in self.stored))
+            else:
+                totals = totals.withColumn("questionids", F.array_join("questions", ","))
+            totals = totals.withColumn("updatetime", stamp)
+            self.history.write(totals.select(*HISTORY_COLUMNS), batch_id)
+            self.detail.write(totals.select(*DETAIL_COLUMNS), batch_id)
             positions = updates.where(F.col("kind") == "position").select(
                 F.lit(self.group).alias("groupid"), "topic", "partition", "untilOffset"
             )
@@ -184,10 +190,11 @@ def start_quiz_mastery(
     ledger_seed: DataFrame | None = None,
     clock: dt.datetime | None = None,
     quarantine_records: DataFrame | None = None,
+    stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> list[StreamingQuery]:
     """Start the mastery query and, given a second read of the topic, its quarantine query."""
     spark = records.sparkSession
-    writer = QuizTablesWriter(spark, root, group, ledger_seed, clock)
+    writer = QuizTablesWriter(spark, root, group, ledger_seed, clock, stored)
     state = (
         quiz_state_updates(records)
         .writeStream.queryName(f"quiz_mastery_{abs(hash(root))}")
@@ -213,8 +220,8 @@ def start_quiz_mastery(
 
 def read_quiz_tables(spark: SparkSession, root: str) -> DataFrame:
     """History and detail serving tables joined into the full mastery view."""
-    h = ServingTable(spark, root, "qz_point_history").read()
-    d = ServingTable(spark, root, "qz_point_detail").read()
+    h = ChangeTable(spark, root, "qz_point_history", KEY).read()
+    d = ChangeTable(spark, root, "qz_point_detail", KEY).read()
     return d.join(h.select(*KEY, "questionids"), KEY, "left").select(
         *KEY,
         "questionids",
@@ -248,7 +255,7 @@ class PageTablesWriter:
     ):
         self.spark = spark
         self.root = root
-        self.ranges = ranges
+        self.lookup = geo.range_lookup(ranges).persist()
         self.group = group
         self.steps = steps
         self.top_n = top_n
@@ -256,6 +263,7 @@ class PageTablesWriter:
         self.provinces = provinces
         self.seeds = seeds or {}
         self.pages = ServingTable(spark, root, "page_jump_rate")
+        self.new_views = ServingTable(spark, root, "new_page_views")
         self.totals = ServingTable(spark, root, "tmp_city_num_detail")
         self.top = ServingTable(spark, root, "top_city_num")
         self.ledger = ServingTable(spark, root, "offset_manager")
@@ -272,12 +280,17 @@ class PageTablesWriter:
             )
             if self.funnel:
                 views = page.view_counts(page.funnel_rows(batch, dedup=False))
-                prev = self._previous(self.pages, batch_id)
+                stored = self.seeds.get(self.pages.name)
+                prev = (self.pages if stored is None else self.new_views).read(before=batch_id)
                 merged = views if prev is None else page.merge_views(prev, views)
+                if stored is not None:
+                    # A stored page keeps its neighbours, so new views are added up apart from it.
+                    self.new_views.write(merged, batch_id)
+                    merged = take_over_pages(stored, self.new_views.read())
                 self.pages.write(page.funnel_rates(merged, self.steps), batch_id)
             if self.provinces:
                 events = page.page_events(batch, ["ip"], dedup=False)
-                delta = geo.province_clicks(events, self.ranges)
+                delta = geo.province_clicks(events, self.lookup)
                 prev = self._previous(self.totals, batch_id)
                 totals = delta if prev is None else merge_counts(prev, delta)
                 self.totals.write(totals, batch_id)
