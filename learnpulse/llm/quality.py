@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnpulse.llm.hashing import mix, word_hashes
+from learnpulse.llm.hashing import REMEMBERED_WORDS, mix, word_hashes
 from learnpulse.llm.storage import sampled, stored, without_documents
 
 #: Size of both models.
@@ -40,7 +40,7 @@ def _shape(token: str) -> int:
 
 class _Shapes(dict):
     def __missing__(self, token: str) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         value = self[token] = _shape(token)
         return value
