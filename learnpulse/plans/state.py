@@ -163,23 +163,25 @@ def _new_records(spark: SparkSession, data_dir: str, name: str, group: str, topi
 
 
 def quiz_mastery_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored quiz tables plus the answers after the saved offsets, as absolute totals."""
+    """What the stream of the same name arrives at, from the landed answers in one batch."""
     new = _new_records(spark, data_dir, "qz_records", QUIZ_GROUP, QUIZ_TOPIC)
-    totals = quiz.quiz_totals(quiz.quiz_answers(new))
+    totals = quiz.quiz_totals(quiz.quiz_answers(new, dedup=False))
     return merge.take_over_quiz(
         totals, read_table(spark, data_dir, HISTORY), read_table(spark, data_dir, DETAIL)
     )
 
 
 def province_totals_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stream of the same name arrives at, from the landed clicks in one batch."""
     new = _new_records(spark, data_dir, "page_records", PAGE_GROUP, PAGE_TOPIC)
-    delta = geo.province_clicks(page.page_events(new, ["ip"]), read_table(spark, data_dir, "ip_ranges"))
+    delta = geo.province_clicks(page.page_events(new, ["ip"], dedup=False), read_table(spark, data_dir, "ip_ranges"))
     return merge.merge_counts(read_table(spark, data_dir, PROVINCE_TABLE), delta)
 
 
 def page_totals_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stream of the same name arrives at, from the landed views in one batch."""
     new = _new_records(spark, data_dir, "page_records", PAGE_GROUP, PAGE_TOPIC)
-    views = page.view_counts(page.funnel_rows(new))
+    views = page.view_counts(page.funnel_rows(new, dedup=False))
     merged = merge.take_over_pages(read_table(spark, data_dir, PAGE_TABLE), views)
     return page.funnel_rates(merged)
 

@@ -14,7 +14,7 @@ from learnpulse.functions.json import is_json_object
 from learnpulse.functions.text import strip_numbering
 from learnpulse.functions.times import day_bucket
 from learnpulse.operators import geo, learn, merge, page, quiz, signup
-from learnpulse.plans import streams
+from learnpulse.plans import state, streams
 from learnpulse.sinks.tables import ChangeTable, ServingTable
 from learnpulse.streaming import jobs
 
@@ -196,6 +196,12 @@ def test_takeover_starts_at_saved_offsets(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("job", ["page_totals_takeover", "province_totals_takeover"])
+def test_takeover_stream_equals_one_batch(spark, odd_dir, job):
+    streamed, batch = (getattr(plans, job)(spark, odd_dir) for plans in (streams, state))
+    assert sorted(map(tuple, streamed.select(*batch.columns).collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
 @pytest.mark.parametrize("codec", jobs.ARCHIVE_CODECS)
 def test_archive_keeps_every_value(spark, tmp_path, codec):
     records(spark, ["a", "", None, "é\tb"], "qz_log").distinct().write.parquet(str(tmp_path / "in"))
