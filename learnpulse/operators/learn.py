@@ -9,6 +9,8 @@ of digits; anything else is NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +76,11 @@ def learn_rejects(records: DataFrame) -> DataFrame:
     return distinct_records(rejected).select("partition", "offset", "reason")
 
 
+def usable_plays(records: DataFrame, fields: Sequence[str] = ("userId", "videoId", "ps", "pe")) -> DataFrame:
+    """The chosen fields of records that ``learn_rejects`` does not reject, each record once."""
+    return distinct_records(_typed(records).where(_reason().isNull()).select(*RECORD_ID, *fields))
+
+
 def progress(records: DataFrame, videos: DataFrame) -> DataFrame:
     """Watched seconds, distinct seconds and completion per learner and video.
 
@@ -85,8 +92,7 @@ def progress(records: DataFrame, videos: DataFrame) -> DataFrame:
     Equal plays are counted first. Plays sorted by start then each add what lies
     past the furthest second so far, so no second becomes a row.
     """
-    usable = _typed(records).where(_reason().isNull()).select(*RECORD_ID, "userId", "videoId", "ps", "pe")
-    plays = distinct_records(usable).groupBy("userId", "videoId", "ps", "pe").agg(F.count(F.lit(1)).alias("n"))
+    plays = usable_plays(records).groupBy("userId", "videoId", "ps", "pe").agg(F.count(F.lit(1)).alias("n"))
     lengths = videos.select(F.col("videoid").alias("videoId"), F.col("length").cast("long").alias("length"))
     earlier = (
         Window.partitionBy("userId", "videoId").orderBy("ps", "pe").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,16 +15,20 @@ from learnpulse.sources.tables import RECORD_ID, distinct_records
 TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def daily(records: DataFrame) -> DataFrame:
-    """Distinct users per day, as written, and channel, verbatim."""
+def signups(records: DataFrame) -> DataFrame:
+    """Each sign-up record once: day as written, channel verbatim, and user."""
     fields = F.split("value", "\t", -1)
     time = F.get(fields, 3)
     valid = time.rlike(TIME) & F.try_to_timestamp(time, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    signups = records.where(F.size(fields) == 4).select(
+    lines = records.where(F.size(fields) == 4).select(
         *RECORD_ID,
         F.when(valid, F.substring(time, 1, 10).try_cast("date")).alias("day"),
         F.get(fields, 2).alias("channel"),
         strict_int(F.get(fields, 0)).alias("uid"),
     )
-    kept = distinct_records(signups.where("day is not null and uid is not null"))
-    return kept.groupBy("day", "channel").agg(F.count_distinct("uid").alias("signups"))
+    return distinct_records(lines.where("day is not null and uid is not null"))
+
+
+def daily(records: DataFrame) -> DataFrame:
+    """Distinct users per day and channel."""
+    return signups(records).groupBy("day", "channel").agg(F.count_distinct("uid").alias("signups"))

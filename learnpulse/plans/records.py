@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnpulse.functions.text import strip_numbering as clean_numbering
 from learnpulse.functions.times import day_bucket as day_of, epoch_millis
-from learnpulse.operators import learn, offsets, signup
+from learnpulse.operators import learn, offsets, signup, study
 from learnpulse.session import run_folder
 from learnpulse.sinks.tables import written
 from learnpulse.sources.tables import (
@@ -97,6 +97,23 @@ def learn_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.progress(read_records(spark, data_dir, "learn_records"), read_table(spark, data_dir, "videos"))
 
 
+def video_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many learners watched each minute of each video."""
+    return study.video_audience(read_records(spark, data_dir, "learn_records"), read_table(spark, data_dir, "videos"))
+
+
+def signup_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New learners who watch a video and answer a quiz within a week, per sign-up day and channel."""
+    tables = (read_records(spark, data_dir, t) for t in ("register_records", QUIZ_RECORDS, "learn_records"))
+    return study.signup_activation(*tables)
+
+
+def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, how long and with what each learner studies."""
+    tables = (read_records(spark, data_dir, t) for t in (PAGE_RECORDS, QUIZ_RECORDS, "learn_records"))
+    return study.study_sessions(*tables)
+
+
 def register_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ups per day and channel."""
     return signup.daily(read_records(spark, data_dir, "register_records"))

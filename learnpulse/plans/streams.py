@@ -77,7 +77,7 @@ def _offset_stream(spark, data_dir, name, root, label, pace: jobs.Pace) -> DataF
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the quiz topic from the earliest offsets, delivered unchanged."""
     root = run_folder(spark, "topic_source")
-    records = read_topic_stream(spark, table_path(data_dir, "qz_records"))
+    records = _stream(spark, data_dir, "qz_records", root, UNCAPPED)
     query = (
         records.writeStream.format("parquet")
         .option("path", f"{root}/records")

@@ -240,7 +240,8 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options:
     """The same record columns from a live broker (positions kept in the checkpoint).
 
     Spark's broker source never commits positions to the broker and starts a
-    new checkpoint from ``startingOffsets`` (``earliest`` here).
+    new checkpoint from ``startingOffsets`` (``earliest`` here). A job's
+    ``Pace.broker_options`` caps its batches.
     """
     reader = (
         spark.readStream.format("kafka")

@@ -47,6 +47,11 @@ class Pace:
             return None
         return self.records_per_second * self.trigger_seconds
 
+    def broker_options(self, partitions: int) -> dict[str, str]:
+        """The cap as a broker source takes it: offsets per batch over all ``partitions``."""
+        cap = self.max_offsets_per_partition
+        return {} if cap is None else {"maxOffsetsPerTrigger": str(cap * partitions)}
+
     @property
     def trigger(self) -> dict:
         return {"processingTime": f"{self.trigger_seconds} seconds"}

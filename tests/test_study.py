@@ -13,7 +13,7 @@ from learnpulse import replay
 from learnpulse.functions.json import is_json_object
 from learnpulse.functions.text import strip_numbering
 from learnpulse.functions.times import day_bucket
-from learnpulse.operators import geo, learn, merge, page, quiz, signup
+from learnpulse.operators import geo, learn, merge, page, quiz, signup, study
 from learnpulse.plans import state, streams
 from learnpulse.sinks.tables import ChangeTable, ServingTable
 from learnpulse.streaming import jobs
@@ -71,6 +71,42 @@ def test_signups_per_day_and_channel(spark):
     assert got == {("2026-03-01", "app"): 2, ("2026-03-01", " App"): 1, ("2026-03-02", ""): 1}
 
 
+def test_video_audience(spark):
+    values = [play(1, 7, 0, 61), play(1, 7, 0, 10), play(2, 7, 60, 60), play(3, 7, 119, 500), play(4, 8, 0, 9), play(4, 9, 0, 9)]
+    videos = spark.createDataFrame([(7, 130), (8, None), (10, 60)], "videoid long, length int")
+    got = {tuple(r) for r in study.video_audience(records(spark, values), videos).collect()}
+    assert got == {(7, 0, 1, 1 / 3), (7, 1, 2, 2 / 3), (7, 2, 1, 1 / 3)}
+
+
+def test_activation_within_a_week(spark):
+    at = lambda day, value: ("t", 0, day * 10 + len(value) % 10, dt.datetime(2026, 3, day, 23, 59, tzinfo=dt.timezone.utc), None, value)
+    table = lambda *rows: spark.createDataFrame([*rows, rows[0]], RECORD)
+    new = table(at(9, "1\ta\tapp\t2026-03-01 10:00:00"), at(8, "22\ta\tapp\t2026-03-01 10:00:00"), at(7, "1\ta\tweb\t2026-03-05 10:00:00"))
+    answer = lambda user: f"{user}\t1\t1\tq\t1\tx"
+    answers = table(at(7, answer(1)), at(8, answer(22)), at(6, answer(1)))
+    plays = table(at(8, play(1, 7, 0, 1)), at(2, play(22, 7, 0, 1, te=0)))
+    got = {(str(r[0]), *r[1:]) for r in study.signup_activation(new, answers, plays).collect()}
+    assert got == {("2026-03-01", "app", 2, 0, 1), ("2026-03-05", "web", 1, 1, 1)}
+
+
+def test_sessions_join_activities_across_hours(spark):
+    minute = lambda m: T0 + dt.timedelta(minutes=m)
+    ms = lambda m: int(minute(m).timestamp() * 1000)
+    table = lambda rows: spark.createDataFrame([("t", 0, i, minute(m), None, v) for i, (m, v) in enumerate([*rows])], RECORD)
+    pages = table([(0, '{"uid":1}'), (30, '{"uid":"1"}'), (61, '{"uid":"1"}'), (400, '{"uid":"x"}')])
+    answers = table([(200, "1\t1\t1\tq\t1\tx"), (5, "2\t1\t1\tq\t1\tx")])
+    plays = table([(0, play(1, 7, 0, 1, ts=ms(70), te=ms(175))), (0, play(1, 7, 0, 1, ts=ms(80), te=ms(81)))])
+    got = study.study_sessions(pages, answers, plays).select("userid", F.unix_millis("session_start"), F.unix_millis("session_end"), "page_views", "answers", "plays")
+    assert {tuple(r) for r in got.collect()} == {
+        (1, ms(0), ms(30), 2, 0, 0), (1, ms(61), ms(200), 1, 1, 2), (2, ms(5), ms(5), 0, 1, 0),
+    }
+
+
+def test_broker_cap_covers_all_partitions():
+    assert jobs.Pace(3, 100).broker_options(10) == {"maxOffsetsPerTrigger": "3000"}
+    assert jobs.Pace(3, None).broker_options(10) == {}
+
+
 def test_point_leaders_compare_exact_fractions(spark):
     totals = [(5, 1, 1, 6, 1, 2), (4, 1, 1, 3, 1, 1), (6, 1, 1, 3, 3, 2), (7, 1, 1, 2, 0, 1), (9, 1, 2, 1, 0, 1)]
     table = quiz.with_rates(spark.createDataFrame(totals, "userid int, courseid int, pointid int, qz_sum long, qz_istrue long, qz_count long"))
