@@ -24,7 +24,7 @@ ODD = [
     (1, "The cat sat."), (2, "The  cat\nsat."), (3, None), (4, ""), (5, " \n"), (6, "Größe ▁ 中文 <s> <|endoftext|>  end "),
     (7, "\n a\n\nb \n"), (7, "\n a\n\nb \n"), (8, "word " * 30000), (9, "1 2 3 ..."), (None, "no id"), (None, "no id"),
     (10, "one"), (10, "two"), (11, "x" * 5000), (12, "İstanbul ΣΑΣ don't stop., now!."),
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -131,7 +131,7 @@ def test_url_rules(spark):
         None, "no scheme", "http://Example.NET/en/1", "http://a.b.example.net/fr", "https://badexample.net", "x://net/?q",
         "http://org/fr/", "http://m.org/fr", "http://example.com/de/#x", "http://example.com/DE/", "http://example.com",
         "http://example.com?/de/", "http://example.org/a://b/c", "://", "http://net.", "http://example.net/en/1",
-    ]
+    ]
     rules = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
 

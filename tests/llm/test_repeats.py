@@ -107,7 +107,7 @@ def test_leaks_with_replaced_words(spark):
         (13, items[1][1].upper().replace(" ", ", ")),
         (14, None), (15, ""), (16, sentence(chance, 3000)), (None, items[0][1]),
         (17, text(swap(items[3][1], 4))),  # a short item must be whole
-    ]
+    ]
     docs = [*docs, docs[0]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, words string")
     benchmark = spark.createDataFrame([(i, t, "x") for i, t in items], "item_id long, text string, seed string")
