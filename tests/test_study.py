@@ -38,24 +38,24 @@ def test_progress_counts_each_second_once(spark):
         play(1, 7, 0, 30), play(1, 7, 20, 50), play(1, 7, 20, 50), play(1, 7, 90, 130), play(1, 7, 40, 45),
         play(2, 7, -5, 10), play(1, 8, 3, 9), play(1, 9, 0, 5), play(1, 7, 60, 55), play(1, 7, 0, 99, te=1),
         play(1, 7, 0, 99, sourceType=5), play("2", 7, 10, 12), play(3, 10, 4, 4), "{cut",
-    ]
+    ]
     videos = spark.createDataFrame([(7, 100), (8, None), (10, 20)], "videoid long, length int")
     got = {(r[0], r[1]): tuple(r[2:]) for r in learn.progress(records(spark, values), videos).collect()}
     assert got == {
         (1, 7): (135, 90, 0.6), (2, 7): (17, 17, 0.12), (1, 8): (6, 6, None), (1, 9): (5, 5, None), (3, 10): (0, 0, 0.0),
-    }
+    }
 
 
 def test_learn_records_are_typed_and_rejected(spark):
     values = [
         play(1, 2, 0, 1), play(1, 2, 0, 1, sourceType=5), play(1, 2, 0, 1, sourceType={"a": 1}), play(1, 2, 0, 1, speed=1.5),
         play("+7", 2, 0, 1, sourceType="5"), play(1, 2, 3, 1), "[1]", None, play(1, 2, 0, 1) + " x", play(2**31, 2, 0, 1),
-    ]
+    ]
     table = records(spark, values)
     typed = {r.offset: (r.userId, r.sourceType, r.speed) for r in learn.parse_learn_log(table).collect()}
     assert typed == {
         0: (1, "PC", 1), 1: (1, None, 1), 2: (1, None, 1), 3: (1, "PC", None), 4: (7, "5", 1), 5: (1, "PC", 1), 9: (None, "PC", 1),
-    }
+    }
     reasons = {r.offset: r.reason for r in learn.learn_rejects(table).collect()}
     field, bad = "bad_field", "bad_json"
     assert reasons == {1: field, 2: field, 3: field, 5: "bad_range", 6: bad, 7: bad, 8: bad, 9: field}
@@ -66,7 +66,7 @@ def test_signups_per_day_and_channel(spark):
         "1\ta\tapp\t2026-03-01 23:59:59", "01\tb\tapp\t2026-03-01 00:00:00", "2\ta\tapp\t2026-03-01 10:00:00",
         "2\ta\t App\t2026-03-01 10:00:00", "3\ta\t\t2026-03-02 10:00:00", "uid\tapp id\tchannel\ttime", "", None,
         "4\ta\tapp\t2026-02-30 10:00:00", "4\ta\tapp\t2026-03-01 24:00:00", "4\ta\tapp\t2026-03-01 10:00:00\t",
-    ]
+    ]
     got = {(str(r.day), r.channel): r.signups for r in signup.daily(records(spark, values)).collect()}
     assert got == {("2026-03-01", "app"): 2, ("2026-03-01", " App"): 1, ("2026-03-02", ""): 1}
 
@@ -99,7 +99,7 @@ def test_sessions_join_activities_across_hours(spark):
     got = study.study_sessions(pages, answers, plays).select("userid", F.unix_millis("session_start"), F.unix_millis("session_end"), "page_views", "answers", "plays")
     assert {tuple(r) for r in got.collect()} == {
         (1, ms(0), ms(30), 2, 0, 0), (1, ms(61), ms(200), 1, 1, 2), (2, ms(5), ms(5), 0, 1, 0),
-    }
+    }
 
 
 def test_broker_cap_covers_all_partitions():
