@@ -10,7 +10,7 @@ from hashlib import blake2b
 import numpy as np
 
 #: Words whose hashes one worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 #: Characters of text whose words are handled as one array.
 SLICE_CHARS = 1 << 21
 
