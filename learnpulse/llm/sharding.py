@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnpulse.llm.storage import stored
+
 #: Rows of a shard are numbered in this many independent blocks.
 SLOT_BLOCKS = 1024
 
@@ -55,6 +57,7 @@ def shard_documents(docs: DataFrame, weights: Sequence[float], new_weight: float
         rendezvous_shard(F.col("doc_id"), [*weights, new_weight]).alias("grown_shard"),
         F.pmod(F.xxhash64("doc_id", "size", "text_crc32"), F.lit(SLOT_BLOCKS)).alias("block"),
     )
+    placed = stored(placed, "placed-documents")  # used twice below; the texts are read once
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = placed.groupBy("shard", "block").agg(F.sum("copies").alias("n")).select(
         "shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("block_start")
