@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from learnpulse.llm.components import components
 from learnpulse.llm.hashing import mix, runs, slices
+from learnpulse.llm.similarity_join import similar_candidates
 from learnpulse.llm.storage import kept_documents, stored
 
 SHINGLE_WORDS = 5
@@ -157,7 +158,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents with the same words are one node. In each band's bucket the node
     that shares most buckets with others leads, and the rest is compared with
     it. Those that are still in other classes then choose a leader of their own,
-    until a turn links no classes: work grows with a group's size, not its square.
+    until a turn links no classes, which gathers large groups at little cost.
+    Then all members of buckets that still hold several classes are joined by
+    their rarest shingles, so that every similar pair in a bucket is linked.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -167,7 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowds = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(banded.join(crowds, "bucket"), "bucket-members")
     standing = members.groupBy("node").agg(F.sum("n").alias("standing"))
-    waiting = stored(members.select("bucket", "node").join(standing, "node"), "ranked-members")
+    ranked = stored(members.select("bucket", "node").join(standing, "node"), "ranked-members")
 
     known = standing.select("node").join(signed.select("node", "doc_id"), "node").groupBy("node")
     wanted = stored(known.agg(F.min("doc_id").alias("wanted_id")).select("wanted_id").distinct(), "compared-ids")
@@ -175,17 +178,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grams = stored(texts.mapInArrow(_grams, "node binary, grams binary").dropDuplicates(["node"]), "shingles")
     grams_a, grams_b = (grams.select(F.col("node").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
 
+    def alike(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(grams_a, "a").join(grams_b, "b").mapInArrow(_verify, "a binary, b binary")
+        return stored(compared, "links")
+
     links, classes = None, None
-    waiting = waiting.withColumn("class", F.col("node"))
+    waiting = ranked.withColumn("class", F.col("node"))
     while True:
         best = F.max(F.struct("standing", "node", "class")).alias("best")
         leaders = waiting.groupBy("bucket").agg(best).select("bucket", "best.node", "best.class").toDF(
             "bucket", "leader", "leaders_class"
         )
         led = waiting.join(leaders, "bucket").filter("class != leaders_class")
-        pairs = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-        compared = pairs.join(grams_a, "a").join(grams_b, "b").mapInArrow(_verify, "a binary, b binary")
-        new = stored(compared, "links")
+        new = alike(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
@@ -201,6 +206,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             "unlinked-members",
         )
 
+    placed = ranked.select("bucket", "node").withColumn("class", F.col("node"))
+    if classes is not None:
+        placed = ranked.join(classes, "node", "left").select(
+            "bucket", "node", F.coalesce("component", "node").alias("class")
+        )
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    unsettled = placed.join(mixed, "bucket", "left_semi").select("node", "class").distinct()
+    new = alike(similar_candidates(stored(unsettled.join(grams, "node"), "unsettled-documents"), SIMILARITY))
+    if not new.isEmpty():
+        links = new if links is None else links.unionByName(new)
+        classes = components(links)
+
     placed = signed.select("doc_id", "node")
     if classes is not None:
         placed = placed.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))

@@ -72,6 +72,22 @@ def test_near_duplicates(family):
     assert left.columns == docs.columns and near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def assert_classes_of_brute_force(spark, texts):
+    rows = list(enumerate(texts))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == classes_by_brute_force(rows)
+
+
+def test_near_duplicates_among_pages_of_one_template(spark):
+    """Pages share 86 % of their shingles with all others; each has one near copy."""
+    chance = random.Random(4)
+    template, texts = sentence(chance, 170), []
+    for _ in range(150):
+        page = f"{template} {sentence(chance, 26)}"
+        texts += [page, near_copy(chance, page, 4)]
+    assert_classes_of_brute_force(spark, texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     chance = np.random.default_rng(2)
     shingles = np.arange(1, 401, dtype=np.uint64)
