@@ -88,6 +88,15 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert_classes_of_brute_force(spark, texts)
 
 
+def test_near_duplicates_in_a_chain_of_versions(spark):
+    """Each version is like the next one, but not like those further on."""
+    chance = random.Random(1)
+    texts = [sentence(chance, 150)]
+    for _ in range(39):
+        texts.append(near_copy(chance, texts[-1], 3))
+    assert_classes_of_brute_force(spark, texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     chance = np.random.default_rng(2)
     shingles = np.arange(1, 401, dtype=np.uint64)
