@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnpulse.llm import (
     decontamination,
+    digests,
     exact_dedup,
+    hard_negatives,
     language_id,
     near_dedup,
     packing,
@@ -85,3 +88,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that stand earlier in the corpus."""
     return substring_dedup.repeated_strings(_table(spark, data_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, where every seventh row has the next label.
+
+    Components are scaled to whole numbers, so that scores are exact.
+    """
+    rows = _table(spark, data_dir, "embeddings").select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+    )
+    return hard_negatives.hard_negatives(rows, "vec_id % 100 = 0")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and its neighbour are."""
+    return digests.compare_with_edits(_table(spark, data_dir, "documents"))
