@@ -18,6 +18,7 @@ from learnpulse.llm import (
     quality,
     sharding,
     substring_dedup,
+    token_alignment,
     token_counts,
     url_rules,
 )
@@ -106,3 +107,9 @@ def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and its neighbour are."""
     return digests.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), *files)
