@@ -12,9 +12,11 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +35,24 @@ REMEMBERED_WORDS = 200_000
 #: Bits of a token id of the second tokenizer within a pair of ids.
 ID_BITS = 24
 
-#: A space before which both tokenizers cut whatever stands around it.
-WORD_START = re.compile(r"(?<=[^ ▁]) (?=\S)")
-#: A space that may not start a word.
-OTHER_SPACE = re.compile(r" (?:\s|\Z)")
+#: Places where both tokenizers cut whatever stands around them: before a word's space, or its line break.
+WORD_START = re.compile(r"(?<=[^ ▁])(?= \S)|(?<=[\s\S])(?=\n\S)")
+#: White space other than spaces and line breaks.
+OTHER_SPACE = re.compile(r"[^\S \n]")
+
+
+def _words(text: str) -> list[str]:
+    """Parts of a text that begins with a space, each with the space or line break before it."""
+    if any(c in text for c in ("  ", "\n ", "\n\n", "▁", "\0")) or OTHER_SPACE.search(text):
+        return WORD_START.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
 
 
 class WordTokens:
     """Token ids of whole texts by a byte-level file (A) and a ``sentencepiece`` model (B).
 
     Both read a text with a space before it, and neither joins characters across
-    the start of a word, so each distinct word is encoded once.
+    the start of a word, so a distinct word is encoded once.
     """
 
     def __init__(self, byte_level: str, pieces: str):
@@ -66,30 +75,65 @@ class WordTokens:
         for name, i in self.a.get_vocab().items():
             self.a_sizes[i] = len(name)
         self.b_sizes = np.array([len(p) for p in self.b_bytes])
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.space = self.b.piece_to_id("▁")
+        self.known: dict[str, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Numbers of words, whose ids stand one after another, and which words keep their bytes."""
+        self.known.clear()
+        self.ids = [np.empty(0, np.int32)] * 2
+        self.counts = [np.empty(0, np.int64)] * 2
+        self.whole = np.empty(0, bool)
+
+    def _pieces(self, batch: list[str]) -> list[list[int]]:
+        """B's ids of words. It puts a space before each, which a word after a line break does not have."""
+        found = self.b.encode([w.removeprefix(" ") for w in batch], num_threads=1)
+        return [[self.space] if w == " " else ids[w[0] == "\n" :] for w, ids in zip(batch, found, strict=True)]
 
     def _learn(self, words: set[str]) -> None:
+        new = []
         for batch in byte_batches(words):
-            spaced = [" " + w for w in batch]
-            codes = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-            for word, text, code, b in zip(batch, spaced, codes, self.b.encode(batch, num_threads=1), strict=True):
-                data = text.encode()
-                whole = self.a_sizes[code.ids].sum() == len(data) and b"".join([self.b_bytes[i] for i in b]) == data
-                self.known[word] = (np.array(code.ids, "<i4").tobytes(), np.array(b, "<i4").tobytes()) if whole else None
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of both as 32-bit integers; none if the text is empty or one of them does not keep its bytes."""
-        if not text:
-            return b"", b""
-        plain = text[0] != " " and "▁" not in text and not OTHER_SPACE.search(text)
-        words = text.split(" ") if plain else WORD_START.split(text)
+            codes = self.a.encode_batch_fast(batch, add_special_tokens=False)
+            found = [code.ids for code in codes], self._pieces(batch)
+            counts = [np.fromiter(map(len, ids), np.int64, len(batch)) for ids in found]
+            flat = [np.fromiter(chain.from_iterable(ids), np.int32, n.sum()) for ids, n in zip(found, counts, strict=True)]
+            data = [w.encode() for w in batch]
+            whole = np.add.reduceat(self.a_sizes[flat[0]], np.cumsum(counts[0]) - counts[0]) == list(map(len, data))
+            if b"".join([self.b_bytes[i] for i in flat[1].tolist()]) != b"".join(data):
+                whole &= [b"".join([self.b_bytes[i] for i in ids]) == d for ids, d in zip(found[1], data, strict=True)]
+            self.known.update(zip(batch, range(len(self.known), len(self.known) + len(batch)), strict=True))
+            new.append((*flat, *counts, whole))
+        if new:
+            new = [(*self.ids, *self.counts, self.whole), *new]
+            ids_a, ids_b, counts_a, counts_b, self.whole = map(np.concatenate, zip(*new, strict=True))
+            self.ids, self.counts = [ids_a, ids_b], [counts_a, counts_b]
+
+    def encode(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Ids of all texts by A and by B, each with the number of tokens of every text.
+
+        An empty text has none, nor has one whose bytes a tokenizer does not keep.
+        """
+        words, sizes = [], []
+        for text in texts:
+            words += _words(" " + text) if text else []
+            sizes.append(len(words))
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+            self._forget()
         self._learn(set(words).difference(self.known))
-        tokens = [self.known[w] for w in words]
-        if None in tokens:
-            return b"", b""
-        return b"".join([a for a, _ in tokens]), b"".join([b for _, b in tokens])
+        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        text_of = np.repeat(np.arange(len(texts)), np.diff(sizes, prepend=0))
+        broken = np.bincount(text_of[~self.whole[number]], minlength=len(texts)) > 0
+        number, text_of = number[~broken[text_of]], text_of[~broken[text_of]]
+        sides = []
+        for ids, counts in zip(self.ids, self.counts, strict=True):
+            n = counts[number]
+            first = (np.cumsum(counts) - counts)[number]
+            at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            per_text = np.zeros(len(texts), np.int64)
+            np.add.at(per_text, text_of, n)
+            sides.append((ids[at], per_text))
+        return tuple(sides)
 
 
 @lru_cache(maxsize=1)
@@ -176,21 +220,20 @@ groups_sha256 array<string>, links array<long>, link_pairs binary, link_times bi
 """
 
 
-def _block(number: int, ids: pa.Array, tokens: list[tuple[bytes, bytes]], model: WordTokens) -> pa.RecordBatch:
+def _block(number: int, ids: pa.Array, texts: list[str], model: WordTokens) -> pa.RecordBatch:
     """One row for a block of documents: what is known of each, their links, and the block's pairs of ids."""
-    n = len(tokens)
-    counts = np.array([[len(a) // 4, len(b) // 4] for a, b in tokens]).T
+    n = len(texts)
+    (a, count_a), (b, count_b) = model.encode(texts)
     n_links, n_groups, hashes = np.zeros(n, np.int64), np.zeros(n, np.int64), [""] * n
     of, pair, times = np.empty((3, 0), np.int64)
-    if counts.any():
-        a, b = (np.frombuffer(b"".join(side), "<i4") for side in zip(*tokens, strict=True))
-        doc = np.repeat(np.arange(n), counts[0])
+    if len(a):
+        doc = np.repeat(np.arange(n), count_a)
         group_a, group_b = groups(np.cumsum(model.a_sizes[a]), np.cumsum(model.b_sizes[b]))
         doc_of_group = doc[np.flatnonzero(np.diff(group_a, prepend=-1))]
         n_groups = np.bincount(doc_of_group, minlength=n)
         np.add.at(n_links, doc_of_group, np.bincount(group_a) * np.bincount(group_b))
         text, starts = group_texts(a, b, group_a, group_b)
-        limits = starts[np.append(0, np.cumsum(counts.sum(axis=0)))]
+        limits = starts[np.append(0, np.cumsum(count_a + count_b))]
         hashes = [sha256(text[s : e - 1]).hexdigest() if e > s else "" for s, e in zip(limits[:-1], limits[1:], strict=True)]
         group, pair, times = links(a, b, group_a, group_b)
         of = doc_of_group[group]
@@ -203,8 +246,8 @@ def _block(number: int, ids: pa.Array, tokens: list[tuple[bytes, bytes]], model:
     columns = {
         "block": pa.array([number]),
         "doc_id": one(ids),
-        "n_a": one(counts[0]),
-        "n_b": one(counts[1]),
+        "n_a": one(count_a),
+        "n_b": one(count_b),
         "n_groups": one(n_groups),
         "n_links": one(n_links),
         "groups_sha256": one(pa.array(hashes, pa.string())),
@@ -222,16 +265,12 @@ def _align(byte_level: str, pieces: str):
         model = word_tokens(byte_level, pieces)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            first, size, tokens = 0, 0, []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                if tokens and size + len(text) > BLOCK_CHARS:
-                    yield _block(number, batch.column("doc_id").slice(first, len(tokens)), tokens, model)
-                    first, size, tokens, number = first + len(tokens), 0, [], number + 1
-                tokens.append(model.encode(text))
-                size += len(text)
-            if tokens:
-                yield _block(number, batch.column("doc_id").slice(first, len(tokens)), tokens, model)
+            sizes = pc.utf8_length(batch.column("text")).fill_null(0).to_numpy()
+            block = np.cumsum(sizes) // BLOCK_CHARS
+            cuts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(batch)]
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                part = batch.slice(start, end - start)
+                yield _block(number, part.column("doc_id"), [t or "" for t in part.column("text").to_pylist()], model)
                 number += 1
 
     return run
