@@ -14,12 +14,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.llm.hashing import mix
-from learnpulse.llm.storage import stored
 
 #: Bytes of a window, and neighbouring windows of which the rarest is chosen.
 WINDOW, NEIGHBOURS = 16, 16
@@ -200,37 +199,29 @@ def _compare(texts: list[str], ranks: np.ndarray) -> list[list]:
 
 
 def _neighbours(ranks: np.ndarray, id_type: pa.DataType):
-    """Compare each text of a sorted partition with the next; the first and the last also give their texts."""
-    schema = pa.schema(
-        [("doc_id", id_type), ("n_chars", pa.int64())]
-        + [(c, pa.string()) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
-        + [("near_edited", pa.float64()), ("near_next", pa.float64())]
-        + [("part", pa.int32()), ("edge", pa.string()), ("text", pa.string())]
-    )
+    """Compare each text of a block with the next; the text that follows the block comes last."""
+    names = [c.split()[0] for c in RESULT.split(", ")]
 
-    def edge(doc_id, kind: str, text: str) -> pa.RecordBatch:
-        part = TaskContext.get().partitionId()
-        row = {"doc_id": doc_id, "part": part, "edge": kind, "text": text}
-        return pa.RecordBatch.from_pylist([row], schema)
+    def rows(ids: list, texts: list[str]) -> pa.RecordBatch:
+        columns = [pa.array(ids[:-1], id_type), *map(pa.array, _compare(texts, ranks))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", *names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        ids, texts = [], []
         for whole in batches:
             for batch in (whole.slice(i, 1_000) for i in range(0, len(whole), 1_000)):
-                ids, texts = batch.column("doc_id").to_pylist(), _texts(batch)
-                if held is None:
-                    yield edge(ids[0], "first", texts[0])
-                else:
-                    ids, texts = [held[0], *ids], [held[1], *texts]
-                held = ids[-1], texts[-1]
+                columns = batch.column("doc_id").to_pylist(), _texts(batch), batch.column("follows").to_pylist()
+                for doc_id, text, follows in zip(*columns, strict=True):
+                    if follows and not texts:
+                        continue  # rows with the same id as the one that follows
+                    ids.append(doc_id)
+                    texts.append(text)
+                    if follows:
+                        yield rows(ids, texts)
+                        ids, texts = [], []
                 if len(texts) > 1:
-                    n = len(texts) - 1
-                    columns = [ids[:-1], *_compare(texts, ranks), [None] * n, [None] * n, [None] * n]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema
-                    )
-        if held is not None:
-            yield edge(held[0], "last", held[1])
+                    yield rows(ids, texts)
+                    ids, texts = ids[-1:], texts[-1:]
 
     return run
 
@@ -247,29 +238,29 @@ def compare_with_edits(docs: DataFrame, ranks: np.ndarray | None = None) -> Data
     by text, null ids come last, and a lone document follows itself. Fingerprints
     can be compared with others made with the same ``ranks``, by default those of
     the given documents.
+
+    Documents are sorted in blocks of neighbouring ids, and each block gets a copy
+    of the row that follows it.
     """
     if ranks is None:
         ranks = entropy_ranks(docs)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = [F.desc_nulls_last("doc_id"), F.col("text")]
-    id_type = rows.schema["doc_id"].dataType
-    arrow_type = pa.int32() if id_type.simpleString() == "int" else pa.int64()
-    schema = f"doc_id {id_type.simpleString()}, {RESULT}, part int, edge string, text string"
-    done = stored(rows.orderBy(*order).mapInArrow(_neighbours(ranks, arrow_type), schema), "fingerprints")
-
-    # The last text of a part is followed by the first of the next part that has any.
-    parts = done.filter("edge = 'first'").select("part").withColumn(
-        "next", F.coalesce(F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.partitionBy()))
+    n_blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Rounding to a double keeps the order, which is all that blocks need.
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
+    limits = rows.filter("doc_id is not null").approxQuantile("place", [i / n_blocks for i in range(1, n_blocks)], 0.1 / n_blocks)
+    splits = [float("-inf"), *(sorted(set(limits)) or [0.0]), float("inf")]
+    rows = Bucketizer(splits=splits, inputCol="place", outputCol="block").transform(rows).drop("place")
+
+    from_last = Window.orderBy(F.desc("block"))
+    before = F.coalesce(F.lag("block").over(from_last), F.min("block").over(Window.partitionBy()))
+    heads = rows.groupBy("block").agg(F.max("doc_id").alias("head")).select("head", before.alias("before"))
+    following = rows.join(heads, rows["doc_id"].eqNullSafe(heads["head"])).select("doc_id", "text", F.col("before").alias("block"))
+    together = rows.withColumn("follows", F.lit(False)).unionByName(following.withColumn("follows", F.lit(True)))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        together.repartition("block")
+        .sortWithinPartitions("block", "follows", F.desc_nulls_last("doc_id"), "text")
+        .select("doc_id", "text", "follows")
+        .mapInArrow(_neighbours(ranks, pa.int32() if id_type == "int" else pa.int64()), f"doc_id {id_type}, {RESULT}")
     )
-    last = done.filter("edge = 'last'").select("doc_id", "part", "text")
-    first = done.filter("edge = 'first'").select(F.col("part").alias("next"), F.col("text").alias("following"))
-    pairs = last.join(parts, "part").join(first, "next").select("doc_id", "text", "following")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, (text, following) in enumerate(zip(_texts(batch), batch.column("following").to_pylist(), strict=True)):
-                columns = [batch.column("doc_id").slice(i, 1), *map(pa.array, _compare([text, following], ranks))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *(c.split()[0] for c in RESULT.split(", "))])
-
-    edges = pairs.mapInArrow(compare, f"doc_id {id_type.simpleString()}, {RESULT}")
-    return done.filter("edge is null").select(*edges.columns).unionByName(edges)
