@@ -7,6 +7,8 @@ columns of ``documents``; the last returns places in training sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,26 +16,46 @@ from learnpulse.llm import decontamination, exact_dedup, near_dedup, packing, qu
 from learnpulse.llm.storage import stored
 
 
+#: Rows given to a Python worker at once. Executors keep the memory of their largest batch from stage to stage.
+BATCH_ROWS = 1_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, data_dir)
+
+    return run
+
+
+@in_small_batches
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that resemble the labelled good ones."""
     return quality.keep_good(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
+@in_small_batches
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
     return near_dedup.drop_near_duplicates(docs)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     return decontamination.drop_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Places of the documents in sequences of 2,048 tokens."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048)
