@@ -34,7 +34,13 @@ SLICE_CHARS = 1 << 21
 #: For texts without a letter.
 UNDETERMINED = "und"
 
-find_words = re.compile(r"[^\W\d_]+").findall
+_runs = re.compile(r"[^\W\d_]+").findall
+
+
+def find_words(text: str) -> list[str]:
+    """Runs with a letter. Fractions and raised numbers also pass for letters in a pattern."""
+    words = _runs(text)
+    return words if text.isascii() else [w for w in words if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def word_features(words: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:

@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 
@@ -52,8 +53,9 @@ class WordIds:
             self.known = {"": b""}
             # Words of the text in hand may have been forgotten; the caller looks again.
             return
-        # A letter or digit and the stop after it are separate words to the tokenizer.
-        stopped = {w for w in words if w[-1] in ".," and w[:-1].isalnum()}
+        # A letter or digit and the stop after it are separate words to the tokenizer, which first
+        # lowers and composes them. Some letters become a letter and a mark, which the stop joins.
+        stopped = {w for w in words if w[-1] in ".," and normalize("NFC", w.lower())[:-1].isalnum()}
         plain = (words - stopped) | {w[:-1] for w in stopped} | {w[-1] for w in stopped}
         for batch in byte_batches(plain.difference(self.known)):
             for word, code in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
