@@ -28,5 +28,15 @@ def is_json_object(value: Column | str) -> Column:
     return F.coalesce(object_keys(value).isNotNull(), F.lit(False))
 
 
+#: Whatever comes before the next number, strings as a whole, and the number.
+_NUMBER = r"""\G((?:[^"'0-9\-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+)(-?[0-9][0-9.eE+\-]*+)"""
+
+
+def numbers_as_text(value: Column | str) -> Column:
+    """The JSON with fractions and powers in quotes, as a parser would respell them (``1.50`` as ``1.5``)."""
+    text = _c(value)
+    return F.when(text.rlike(r":\s*-?[0-9]+[.eE]"), F.regexp_replace(text, _NUMBER, r'$1"$2"')).otherwise(text)
+
+
 def text_fields_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])

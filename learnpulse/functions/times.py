@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
 DAY_MS = 86_400_000
+#: First and last epoch milliseconds of the years 1 to 9999 in UTC.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def session_zone(spark: SparkSession) -> str:
@@ -54,3 +56,9 @@ def day_bucket(ms: Column | str, time_zone: str | None = None) -> Column:
         return F.date_format(F.timestamp_millis(c), "yyyyMMdd")
     local = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(c), time_zone))
     return F.date_format(F.date_from_unix_date(F.floor(local / F.lit(DAY_MS)).cast("int")), "yyyyMMdd")
+
+
+def bounded_time(ms: Column | str) -> Column:
+    """The timestamp of epoch milliseconds, or the nearest one in the years 1 to 9999."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    return F.timestamp_millis(F.greatest(F.least(c, F.lit(LAST_MS)), F.lit(FIRST_MS)))

@@ -72,8 +72,8 @@ def with_ip_number(events: DataFrame, ip: str = "ip") -> DataFrame:
     return events.withColumn("ip_num", ip_to_long(ip))
 
 
-def province_clicks(events: DataFrame, ranges: DataFrame, ip: str = "ip") -> DataFrame:
-    """Resolved clicks per province.
+def province_clicks(events: DataFrame, ranges: DataFrame, ip: str = "ip", weight: str | None = None) -> DataFrame:
+    """Resolved clicks per province. ``events`` is one row per click, or counted rows with a ``weight`` column.
 
     Clicks are first counted per address (combined map-side), then the distinct
     addresses are located and the counts summed per province.
@@ -82,7 +82,7 @@ def province_clicks(events: DataFrame, ranges: DataFrame, ip: str = "ip") -> Dat
         with_ip_number(events, ip)
         .where(F.col("ip_num").isNotNull())
         .groupBy("ip_num")
-        .agg(F.count(F.lit(1)).alias("clicks"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("clicks"))
     )
     located = locate(per_ip, ranges).where(F.col("located"))
     return located.groupBy("province").agg(F.sum("clicks").cast("long").alias("num"))
@@ -122,12 +122,16 @@ def range_problems(ranges: DataFrame) -> DataFrame:
     /8 blocks of the start address in parallel; a summary of at most 256 rows
     per block carries the largest end and the next start across blocks.
     """
-    good = ranges.where(_good_bounds()).select(
-        "start_ip", "end_ip", F.shiftright("start_ip", 24).alias("block")
-    )
+    # A range past the address space counts for the part inside, as in the lookup.
+    start, end = F.greatest("start_ip", F.lit(0).cast("long")), F.least("end_ip", F.lit(MAX_IP).cast("long"))
+    own = [F.col(c).alias(f"own_{c}") for c in ("start_ip", "end_ip")]
+    inside = ranges.select(*own, start.alias("start_ip"), end.alias("end_ip")).where("start_ip <= end_ip")
+    good = inside.withColumn("block", F.shiftright("start_ip", 24))
     in_block = Window.partitionBy("block").orderBy("start_ip", "end_ip")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     local = good.select(
+        "own_start_ip",
+        "own_end_ip",
         "start_ip",
         "end_ip",
         "block",
@@ -144,8 +148,8 @@ def range_problems(ranges: DataFrame) -> DataFrame:
         F.lead("block_start").over(across).alias("carry_start"),
     )
     flagged = local.join(carry, "block").select(
-        "start_ip",
-        "end_ip",
+        F.col("own_start_ip").alias("start_ip"),
+        F.col("own_end_ip").alias("end_ip"),
         (
             (F.col("start_ip") <= F.greatest("prev_end", "carry_end"))
             | (F.col("end_ip") >= F.coalesce("next_start", "carry_start"))

@@ -70,10 +70,14 @@ def parse_learn_log(records: DataFrame) -> DataFrame:
     return distinct_records(parsed).select("partition", "offset", *LEARN_FIELDS)
 
 
-def learn_rejects(records: DataFrame) -> DataFrame:
+def rejected(records: DataFrame) -> DataFrame:
     """Unusable records: ``bad_json``, then ``bad_field`` (a NULL field), then ``bad_range``."""
-    rejected = _typed(records).select(*RECORD_ID, _reason().alias("reason")).where("reason is not null")
-    return distinct_records(rejected).select("partition", "offset", "reason")
+    return distinct_records(_typed(records).select(*RECORD_ID, _reason().alias("reason")).where("reason is not null"))
+
+
+def learn_rejects(records: DataFrame) -> DataFrame:
+    """``rejected`` records by their place in the topic."""
+    return rejected(records).select("partition", "offset", "reason")
 
 
 def usable_plays(records: DataFrame, fields: Sequence[str] = ("userId", "videoId", "ps", "pe")) -> DataFrame:

@@ -6,7 +6,7 @@ partition, the next offset the group would read (``untilOffset``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.sources.tables import distinct_records
@@ -85,3 +85,52 @@ def consumer_lag(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
             F.greatest(F.col("end_offset") - start, F.lit(0)).cast("long").alias("lag"),
         )
     )
+
+
+RANGE_COLUMNS = ["topic", "partition", "first", "last"]
+#: Offsets whose runs are found in one group.
+BLOCK_OFFSETS = 100_000
+
+
+def join_ranges(ranges: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Ranges of offsets that touch or overlap in a topic partition as one."""
+    keys = ["topic", "partition", *within]
+    order = Window.partitionBy(*keys).orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
+    numbered = ranges.withColumn("_opens", opens).withColumn(
+        "_run", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy(*keys, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
+
+
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """``topic, partition, first, last``: the runs of consecutive offsets among the records.
+
+    Runs are found within blocks of offsets first, so a busy topic partition is
+    spread over many tasks, and then joined across blocks.
+    """
+    each = records.select(
+        "topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last"),
+        F.floor(F.col("offset") / BLOCK_OFFSETS).alias("block"),
+    )
+    return join_ranges(join_ranges(each, ("block",)).drop("block"))
+
+
+def saved_ranges(ledger: DataFrame, group: str) -> DataFrame:
+    """What a group has read by its saved positions: everything before them."""
+    first, last = F.lit(0).cast("long").alias("first"), (F.col("untilOffset") - 1).alias("last")
+    return saved_offsets(ledger, group).select("topic", "partition", first, last)
+
+
+def outside_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Records whose offset lies in none of the ranges of their topic partition."""
+    known = ranges.toDF("_topic", "_partition", "_first", "_last")
+    same = (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+    return records.join(known, same & F.col("offset").between(F.col("_first"), F.col("_last")), "left_anti")
+
+
+def next_of_ranges(ranges: DataFrame, group: str) -> DataFrame:
+    """Ledger rows of a group that has read the ranges."""
+    next_offset = (F.max("last") + 1).alias("untilOffset")
+    return ranges.groupBy("topic", "partition").agg(next_offset).select(F.lit(group).alias("groupid"), "topic", "partition", "untilOffset")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from learnpulse.functions.json import is_json_object, object_keys, text_fields_schema
+from learnpulse.functions.json import is_json_object, numbers_as_text, object_keys, text_fields_schema
 from learnpulse.functions.numbers import percent_text, safe_ratio
 from learnpulse.functions.text import is_strict_int, strict_int
 from learnpulse.sources.tables import RECORD_ID, distinct_records
@@ -42,7 +42,7 @@ def _parsed(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     once = records.select(
         *keep,
         object_keys("value").alias("_keys"),
-        F.from_json(F.col("value"), text_fields_schema(list(fields))).alias("_j"),
+        F.from_json(numbers_as_text("value"), text_fields_schema(list(fields))).alias("_j"),
     )
     # The generator keeps the optimizer from copying the parse into later filters.
     row = F.struct(
@@ -99,6 +99,19 @@ def page_rejects(records: DataFrame, dedup: bool = True) -> DataFrame:
     return distinct_records(rejected) if dedup else rejected
 
 
+def checked_views(records: DataFrame) -> DataFrame:
+    """Every record parsed once: ``value``, ``reason``, ``located``, ``ip`` and the three page ids.
+
+    ``reason`` says why a record is unusable for the funnel, and then its page ids
+    are NULL. ``located`` tells if its address counts, which takes a JSON object.
+    """
+    parsed = _parsed(records.select(*RECORD_ID, "value", F.col("value").alias("_line")), ["ip", *PAGE_IDS])
+    reason = F.when(~F.col("_object"), F.lit("bad_json")).when(~F.coalesce(_valid_ids(), F.lit(False)), F.lit("bad_page_id"))
+    flagged = parsed.withColumn("reason", reason)
+    ids = [F.when(F.col("reason").isNull(), strict_int(c)).alias(c) for c in PAGE_IDS]
+    return flagged.select(*RECORD_ID, F.col("_line").alias("value"), "reason", F.col("_object").alias("located"), "ip", *ids)
+
+
 def path_counts(funnel: DataFrame) -> DataFrame:
     """Views per distinct ``(last_page_id, page_id, next_page_id)``."""
     return funnel.groupBy(*PAGE_IDS).agg(F.count(F.lit(1)).alias("num"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.functions.text import strict_int
+from learnpulse.functions.times import bounded_time
 from learnpulse.operators import learn, page, quiz, signup
 from learnpulse.sources.tables import RECORD_ID
 
@@ -83,7 +84,8 @@ def study_sessions(pages: DataFrame, answers: DataFrame, plays: DataFrame, gap_s
     """Each learner's sessions with their page views, quiz answers and video plays.
 
     An activity that starts more than the gap after the latest end of all
-    earlier ones opens a session. Activities are first joined within hours, and
+    earlier ones opens a session. A play's time outside the years 1 to 9999 counts
+    as the nearest one inside. Activities are first joined within hours, and
     the few results of each hour then across them, so the busiest account is
     spread over many tasks and sorted as a few rows.
     """
@@ -101,7 +103,7 @@ def study_sessions(pages: DataFrame, answers: DataFrame, plays: DataFrame, gap_s
     all_kinds = (
         kind(views, stamp, stamp, "page_views")
         .unionByName(kind(quizzes, stamp, stamp, "answers"))
-        .unionByName(kind(watched, F.timestamp_millis("ts"), F.timestamp_millis("te"), "plays"))
+        .unionByName(kind(watched, bounded_time("ts"), bounded_time("te"), "plays"))
     )
     hourly = _sessions(all_kinds.withColumn("hour", F.date_trunc("hour", "start")), ["userid", "hour"], gap_seconds)
     return _sessions(hourly.drop("session", "hour"), ["userid"], gap_seconds).select(

@@ -12,7 +12,6 @@ from learnpulse.session import run_folder
 from learnpulse.sinks.tables import written
 from learnpulse.sources.tables import (
     QUIZ_GROUP,
-    QUIZ_TOPIC,
     RECORD_COLUMNS,
     RECORD_ID,
     distinct_records,
@@ -24,7 +23,6 @@ from learnpulse.sources.tables import record_payload as payload
 QUIZ_RECORDS = "qz_records"
 PAGE_RECORDS = "page_records"
 LEDGER = "offset_manager"
-PREVIEW_ROWS = 10
 
 
 def record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +41,6 @@ def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select("partition", "offset", ms.alias("ms"), day_of(ms).alias("day"))
 
 
-def stream_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` quiz records by (partition, offset): the checkable form of the console preview."""
-    recs = distinct_records(read_records(spark, data_dir, QUIZ_RECORDS).select(*RECORD_ID, "value"))
-    return recs.orderBy("partition", "offset").limit(n).select("partition", "offset", "value")
-
-
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each saved quiz and page position trails the end of its partition."""
     bounds = offsets.partition_bounds(
@@ -59,13 +51,6 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(read_table(spark, data_dir, LEDGER), bounds)
 
 
-def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = QUIZ_GROUP) -> DataFrame:
-    """Quiz records a first start would read: from each partition's saved offset."""
-    recs = read_records(spark, data_dir, QUIZ_RECORDS)
-    ledger = read_table(spark, data_dir, LEDGER)
-    return offsets.resume_from_offsets(recs, ledger, group, QUIZ_TOPIC).select(*RECORD_COLUMNS)
-
-
 def offset_ledger(spark: SparkSession, data_dir: str, group: str = QUIZ_GROUP) -> DataFrame:
     """The ledger after consuming the whole quiz topic under ``group``."""
     recs = read_records(spark, data_dir, QUIZ_RECORDS).select("topic", "partition", "offset")
@@ -134,10 +119,6 @@ SELECT DISTINCT "partition", "offset", epoch_us("timestamp") // 1000 AS ms,
 FROM qz_records
 """
 
-STREAM_PREVIEW_SQL = """
-SELECT DISTINCT "partition", "offset", value FROM qz_records ORDER BY "partition", "offset" LIMIT 10
-"""
-
 CONSUMER_LAG_SQL = """
 WITH b AS (
   SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset
@@ -150,17 +131,6 @@ SELECT l.groupid, l.topic, l."partition", l.untilOffset, b.end_offset,
 FROM l JOIN b ON l.topic = b.topic AND l."partition" = b."partition"
 """
 
-RESUME_FROM_OFFSETS_SQL = """
-WITH s AS (
-  SELECT topic, "partition", max(untilOffset) AS u FROM offset_manager
-  WHERE groupid = 'qz_point_group' AND topic = 'qz_log' GROUP BY topic, "partition"
-)
-SELECT DISTINCT ON (r.topic, r."partition", r."offset")
-       r.topic, r."partition", r."offset", r."timestamp", r.key, r.value
-FROM qz_records r LEFT JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
-WHERE s.u IS NULL OR r."offset" >= s.u
-"""
-
 OFFSET_LEDGER_SQL = """
 WITH n AS (
   SELECT 'qz_point_group' AS groupid, topic, "partition", max("offset") + 1 AS untilOffset

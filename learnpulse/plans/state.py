@@ -40,8 +40,6 @@ PROVINCE_TABLE = "tmp_city_num_detail"
 TOP_TABLE = "top_city_num"
 LEDGER = "offset_manager"
 DETAIL_UPDATE_COLUMNS = ["qz_sum", "qz_count", "qz_istrue", "correct_rate", "mastery_rate", "updatetime"]
-# Clock used for stamps in checked runs of update_timestamp.
-CHECK_CLOCK = dt.datetime(2026, 4, 1, 8, 30, 15, 750000, tzinfo=dt.timezone.utc)
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +77,8 @@ def state_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.where(F.col("courseid") == 12).select(*KEY, "qz_sum", "qz_istrue")
 
 
-def update_timestamp(spark: SparkSession, data_dir: str, clock: dt.datetime | None = CHECK_CLOCK) -> DataFrame:
-    """Every stored key with the same write stamp ``yyyy-MM-dd HH:mm:ss``."""
+def update_timestamp(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
+    """Every stored key with the same write stamp ``yyyy-MM-dd HH:mm:ss``, by default of now."""
     d = read_table(spark, data_dir, DETAIL)
     return d.select(*KEY, F.lit(format_stamp(clock, "UTC")).alias("updatetime"))
 
@@ -205,6 +203,7 @@ STATE_TABLE_SCAN_SQL = """
 SELECT userid, courseid, pointid, qz_sum, qz_istrue FROM qz_point_detail WHERE courseid = 12
 """
 
+# With the clock at 2026-04-01 08:30:15.
 UPDATE_TIMESTAMP_SQL = """
 SELECT userid, courseid, pointid, '2026-04-01 08:30:15' AS updatetime FROM qz_point_detail
 """

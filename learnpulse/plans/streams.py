@@ -1,7 +1,8 @@
 """Streaming jobs over landed topic tables, run until they have caught up.
 
-Each job streams a topic table as files, writes its serving tables under a new run folder of the state root, stops gracefully once
-everything available has been processed, and returns the final table.
+Each job streams the files of a topic as they landed, writes its serving tables
+under a new run folder of the state root, stops gracefully once everything
+available has been processed, and returns the final table.
 """
 
 from __future__ import annotations
@@ -9,98 +10,83 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from learnpulse.operators import merge, offsets, page, quiz
-from learnpulse.operators.quiz import KEY
+from learnpulse.operators import page
 from learnpulse.session import run_folder
 from learnpulse.sinks.tables import ChangeTable, ServingTable
 from learnpulse.sources.tables import (
+    LEARN_TOPIC,
     PAGE_GROUP,
     PAGE_TOPIC,
     QUIZ_GROUP,
     QUIZ_TOPIC,
     RECORD_COLUMNS,
-    RECORD_SCHEMA,
-    distinct_records,
-    read_records,
     read_table,
     table_path,
 )
-from learnpulse.sources.topic_stream import read_topic_stream
+from learnpulse.sources.topic_stream import read_landed_stream
 from learnpulse.streaming import jobs
 
-# Processing time used for the archive's day folders in checked runs.
-ARCHIVE_CHECK_CLOCK = dt.datetime(2026, 3, 31, 10, 0, 0, tzinfo=dt.timezone.utc)
+#: Landed files that one micro-batch takes.
+FILES_PER_BATCH = 16
+ARCHIVE_GROUP = "raw_archive_group"
+ACTIVITY_GROUP = "learner_activity_group"
+PREVIEW_ROWS = 10
 
 
-UNCAPPED = jobs.Pace(3, None)
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_landed_stream(spark, table_path(data_dir, name), FILES_PER_BATCH)
 
 
-def _no_records(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RECORD_SCHEMA)
+def _positions(spark: SparkSession, data_dir: str, root: str, group: str, resume: bool = False) -> jobs.ReadPositions:
+    return jobs.ReadPositions(spark, root, group, read_table(spark, data_dir, "offset_manager"), resume)
 
 
-def _stream(spark, data_dir, name, root, pace: jobs.Pace, group=None, topic=None) -> DataFrame:
-    """A landed topic as a stream of files, each record once.
+def _deliver(spark: SparkSession, data_dir: str, label: str, resume: bool) -> DataFrame:
+    """Deliver the quiz topic, then start again from the job's own checkpoint, as after a stop."""
+    root = run_folder(spark, label)
+    for _ in range(2):
+        writer = jobs.RecordWriter(root, _positions(spark, data_dir, root, QUIZ_GROUP, resume))
+        jobs.run_until_caught_up([jobs.start_batches(_stream(spark, data_dir, "qz_records"), writer, root, "records", jobs.Pace())])
+    return jobs.read_delivered(spark, root).select(*RECORD_COLUMNS)
 
-    The records, for a take-over those from the ``group``'s saved positions on,
-    are first written as files of at most one partition's share of a batch;
-    a batch then takes as many files as the topic has partitions.
-    """
-    records = read_records(spark, data_dir, name)
-    if group:
-        records = offsets.resume_from_offsets(records, read_table(spark, data_dir, "offset_manager"), group, topic)
-    else:
-        records = distinct_records(records)
-    path, cap = f"{root}/landed/{name}", pace.max_offsets_per_partition
-    block = F.floor(F.col("offset") / F.lit(cap or 1_000_000))
-    placed = records.repartition("partition", block).sortWithinPartitions("partition", "offset")
-    placed.write.option("maxRecordsPerFile", cap or 0).parquet(path)
-    stream = spark.readStream.schema(RECORD_SCHEMA)
-    if cap:
-        partitions = read_records(spark, data_dir, name).select("partition").distinct().count()
-        stream = stream.option("maxFilesPerTrigger", max(partitions, 1))
-    return stream.parquet(path)
 
+def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the quiz topic from the earliest offsets, delivered unchanged."""
+    return _deliver(spark, data_dir, "topic_source", resume=False)
 
-def _offset_stream(spark, data_dir, name, root, label, pace: jobs.Pace) -> DataFrame:
-    """A landed topic served with a broker's offsets and its cap per partition."""
-    return read_topic_stream(
-        spark,
-        table_path(data_dir, name),
-        max_offsets_per_partition=pace.max_offsets_per_partition,
-        checkpoint=f"{root}/_checkpoints/{label}",
-    )
 
+def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quiz records that a first start reads: from each partition's saved offset on."""
+    return _deliver(spark, data_dir, "resume_from_offsets", resume=True)
 
-def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the quiz topic from the earliest offsets, delivered unchanged."""
-    root = run_folder(spark, "topic_source")
-    records = _stream(spark, data_dir, "qz_records", root, UNCAPPED)
-    query = (
-        records.writeStream.format("parquet")
-        .option("path", f"{root}/records")
-        .option("checkpointLocation", f"{root}/_checkpoints/records")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/records").select(*RECORD_COLUMNS)
+
+def stream_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Print the first values of each micro-batch of the quiz topic; returns the first ``n`` of all."""
+    root = run_folder(spark, "stream_preview")
+    stream = _stream(spark, data_dir, "qz_records")
+    jobs.run_until_caught_up([jobs.start_preview(stream, root, n)])
+    rows = spark.read.parquet(table_path(data_dir, "qz_records")).select("partition", "offset", "value")
+    return rows.distinct().orderBy("partition", "offset").limit(n)
 
 
 def quiz_mastery_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
     """Quiz totals, accuracy and mastery per key, kept current from the quiz topic."""
     root = run_folder(spark, "quiz_mastery_stream")
-    ledger = read_table(spark, data_dir, "offset_manager")
-    records = _stream(spark, data_dir, "qz_records", root, pace)
-    queries = jobs.start_quiz_mastery(
-        records, root, QUIZ_GROUP, pace, ledger_seed=ledger, quarantine_records=records
-    )
-    jobs.run_until_caught_up(queries)
+    writer = jobs.QuizTablesWriter(spark, root, _positions(spark, data_dir, root, QUIZ_GROUP))
+    jobs.run_until_caught_up([jobs.start_batches(_stream(spark, data_dir, "qz_records"), writer, root, "mastery", pace)])
     return jobs.read_quiz_tables(spark, root)
 
 
+def quiz_mastery_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
+    """Resume the quiz topic at the saved offsets and add new answers to the stored totals."""
+    root = run_folder(spark, "quiz_mastery_takeover")
+    writer = jobs.QuizTablesWriter(spark, root, _positions(spark, data_dir, root, QUIZ_GROUP, resume=True))
+    writer.take_over(*(read_table(spark, data_dir, t) for t in ("qz_point_history", "qz_point_detail")))
+    jobs.run_until_caught_up([jobs.start_batches(_stream(spark, data_dir, "qz_records"), writer, root, "mastery", pace)])
+    return jobs.read_quiz_tables(spark, root).drop("updatetime")
+
+
 def _page_job(spark, data_dir, label, funnel, provinces, pace: jobs.Pace, stored=None) -> str:
     """Run the page job until it has caught up; with ``stored`` tables it takes over from them."""
     root = run_folder(spark, label)
@@ -108,14 +94,12 @@ def _page_job(spark, data_dir, label, funnel, provinces, pace: jobs.Pace, stored
         spark,
         root,
         read_table(spark, data_dir, "ip_ranges"),
-        PAGE_GROUP,
+        _positions(spark, data_dir, root, PAGE_GROUP, resume=bool(stored)),
         funnel=funnel,
         provinces=provinces,
-        seeds={"offset_manager": read_table(spark, data_dir, "offset_manager"), **(stored or {})},
+        seeds=stored,
     )
-    saved = (PAGE_GROUP, PAGE_TOPIC) if stored else ()
-    query = jobs.start_page_job(_stream(spark, data_dir, "page_records", root, pace, *saved), writer, pace)
-    jobs.run_until_caught_up([query])
+    jobs.run_until_caught_up([jobs.start_page_job(_stream(spark, data_dir, "page_records"), writer, pace)])
     return root
 
 
@@ -126,63 +110,71 @@ def page_stream_fanout(spark: SparkSession, data_dir: str, pace: jobs.Pace = job
 
 
 def page_funnel_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
+    """Views and conversion rates per page."""
     root = _page_job(spark, data_dir, "page_funnel_stream", True, False, pace)
     return ServingTable(spark, root, "page_jump_rate").read()
 
 
 def province_top_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
+    """The three provinces with most clicks."""
     root = _page_job(spark, data_dir, "province_top_stream", False, True, pace)
     return ServingTable(spark, root, "top_city_num").read()
 
 
-def stream_micro_batches(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
-    """Records and offset runs per micro-batch and partition under the 3-second, capped trigger."""
-    root = run_folder(spark, "stream_micro_batches")
-    query = jobs.start_batch_ledger(_offset_stream(spark, data_dir, "qz_records", root, "batches", pace), root, pace)
-    jobs.run_until_caught_up([query])
-    return jobs.read_batch_ledger(spark, root)
+def page_totals_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
+    """Resume the page topic at the saved offsets and add new views to the stored page table."""
+    stored = read_table(spark, data_dir, "page_jump_rate")
+    root = _page_job(spark, data_dir, "page_totals_takeover", True, False, pace, {"page_jump_rate": stored})
+    pages = ServingTable(spark, root, "page_jump_rate").read()
+    return page.funnel_rates(stored.drop("jump_rate")) if pages is None else pages
+
+
+def province_totals_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
+    """Resume the page topic at the saved offsets and add new clicks to the stored province totals."""
+    stored = read_table(spark, data_dir, "tmp_city_num_detail")
+    root = _page_job(spark, data_dir, "province_totals_takeover", False, True, pace, {"tmp_city_num_detail": stored})
+    totals = ServingTable(spark, root, "tmp_city_num_detail").read()
+    return stored if totals is None else totals
+
+
+def learner_activity_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
+    """Each learner's activity totals and last sign of life, from three topics."""
+    root = run_folder(spark, "learner_activity_stream")
+    topics = {"page": PAGE_TOPIC, "quiz": QUIZ_TOPIC, "learn": LEARN_TOPIC}
+    writer = jobs.LearnerTableWriter(spark, root, _positions(spark, data_dir, root, ACTIVITY_GROUP), topics)
+    first, *others = (_stream(spark, data_dir, t) for t in ("page_records", "qz_records", "learn_records"))
+    for stream in others:
+        first = first.unionByName(stream)
+    jobs.run_until_caught_up([jobs.start_batches(first, writer, root, "activity", pace)])
+    return ChangeTable(spark, root, "learners", ["userid"]).read().select(*jobs.LEARNER_COLUMNS)
 
 
 def raw_log_archive(
     spark: SparkSession,
     data_dir: str,
     codec: str = "snappy",
-    clock: dt.datetime | None = ARCHIVE_CHECK_CLOCK,
+    clock: dt.datetime | None = None,
     pace: jobs.Pace = jobs.Pace(3, 20),
 ) -> DataFrame:
     """Raw quiz values archived as compressed text by topic and processing day, read back."""
     root = run_folder(spark, "raw_log_archive")
-    records = _stream(spark, data_dir, "qz_records", root, pace)
-    query = jobs.start_raw_archive(records, f"{root}/archive", f"{root}/_checkpoints/archive", codec, clock, pace)
-    jobs.run_until_caught_up([query])
-    return jobs.read_archive(spark, f"{root}/archive")
-
+    base, positions = f"{root}/archive", _positions(spark, data_dir, root, ARCHIVE_GROUP, resume=True)
+    writer = jobs.ArchiveWriter(base, root.rsplit("-", 1)[-1], positions, codec, clock)
+    jobs.run_until_caught_up([jobs.start_raw_archive(_stream(spark, data_dir, "qz_records"), writer, root, pace)])
+    return jobs.read_archive(spark, base)
 
-def quiz_mastery_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = UNCAPPED) -> DataFrame:
-    """Resume the quiz topic at the saved offsets and add new answers to the stored totals."""
-    root = run_folder(spark, "quiz_mastery_takeover")
-    stored = tuple(read_table(spark, data_dir, t) for t in ("qz_point_history", "qz_point_detail"))
-    no_answers = merge.take_over_quiz(quiz.quiz_totals(quiz.quiz_answers(_no_records(spark))), *stored)
-    no_answers = no_answers.withColumn("updatetime", F.lit(None).cast("string"))
-    ChangeTable(spark, root, "qz_point_history", KEY).seed(no_answers.select(*jobs.HISTORY_COLUMNS))
-    ChangeTable(spark, root, "qz_point_detail", KEY).seed(no_answers.select(*jobs.DETAIL_COLUMNS))
-    records = _stream(spark, data_dir, "qz_records", root, pace, QUIZ_GROUP, QUIZ_TOPIC)
-    ledger = read_table(spark, data_dir, "offset_manager")
-    jobs.run_until_caught_up(jobs.start_quiz_mastery(records, root, QUIZ_GROUP, pace, ledger, stored=stored))
-    return jobs.read_quiz_tables(spark, root).drop("updatetime")
-
-
-def page_totals_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = UNCAPPED) -> DataFrame:
-    """Resume the page topic at the saved offsets and add new views to the stored page table."""
-    stored = read_table(spark, data_dir, "page_jump_rate")
-    root = _page_job(spark, data_dir, "page_totals_takeover", True, False, pace, {"page_jump_rate": stored})
-    pages = ServingTable(spark, root, "page_jump_rate").read()
-    return page.funnel_rates(stored.drop("jump_rate")) if pages is None else pages
 
+STREAM_PREVIEW_SQL = """
+SELECT DISTINCT "partition", "offset", value FROM qz_records ORDER BY "partition", "offset" LIMIT 10
+"""
 
-def province_totals_takeover(spark: SparkSession, data_dir: str, pace: jobs.Pace = UNCAPPED) -> DataFrame:
-    """Resume the page topic at the saved offsets and add new clicks to the stored province totals."""
-    stored = read_table(spark, data_dir, "tmp_city_num_detail")
-    root = _page_job(spark, data_dir, "province_totals_takeover", False, True, pace, {"tmp_city_num_detail": stored})
-    totals = ServingTable(spark, root, "tmp_city_num_detail").read()
-    return stored if totals is None else totals
+RESUME_FROM_OFFSETS_SQL = """
+WITH s AS (
+  SELECT topic, "partition", max(untilOffset) AS u FROM offset_manager
+  WHERE groupid = 'qz_point_group' AND topic = 'qz_log' GROUP BY topic, "partition"
+)
+SELECT DISTINCT ON (r.topic, r."partition", r."offset")
+       r.topic, r."partition", r."offset", r."timestamp", r.key, r.value
+FROM qz_records r LEFT JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
+WHERE s.u IS NULL OR r."offset" >= s.u
+"""

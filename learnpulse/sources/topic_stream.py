@@ -1,239 +1,24 @@
-"""A streaming source over a landed topic table, with broker-style positions.
-
-``spark.readStream.format("landed_topic")`` reads a Parquet table of records
-(``topic, partition, offset, timestamp, key, value``) the way the broker's
-own source reads a topic: positions are offsets per topic partition, kept in
-the query checkpoint, so a restarted query resumes where it stopped and
-reads every record exactly once.
-
-Options
-  ``path``                      the table (file or folder, any filesystem pyarrow reads)
-  ``startingOffsets``           ``earliest`` or ``{"topic": {"partition": offset}}``;
-                                used only for a new checkpoint. A partition not
-                                named starts at its first record.
-  ``maxOffsetsPerPartition``    cap on offsets per partition per micro-batch
-                                (records per second x trigger seconds)
-  ``checkpointLocation``        the query's checkpoint, so the cap resumes from it
-  ``maxOffsetsPerSplit``        offsets per input split (default 1,000,000)
-
-Each micro-batch is planned as offset ranges per partition, split into input
-partitions that executors read in parallel with pyarrow, pushing the range
-filter into the Parquet scan. All copies of a record share its partition and
-offset, so they fall in the same range and are dropped there: no state is
-needed to count each record once.
-
-For a live broker use ``readStream.format("kafka")`` instead; the jobs accept
-either stream, as both carry the same columns.
-"""
+"""Topics as streams with the record columns: landed files or a live broker."""
 
 from __future__ import annotations
 
-import json
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-SOURCE_NAME = "landed_topic"
-RECORD_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
-_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
-
-# Executors receive the source by value, so they need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class OffsetRange(InputPartition):
-    def __init__(self, path: str, topic: str, partition: int, start: int, end: int):
-        self.path = path
-        self.topic = topic
-        self.partition = partition
-        self.start = start
-        self.end = end
 
+from learnpulse.sources.tables import RECORD_SCHEMA
 
-def _dataset(path: str):
-    import pyarrow.dataset as ds
 
-    return ds.dataset(path, format="parquet")
+def read_landed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of a landed topic as they are, the oldest first.
 
-
-def partition_bounds(path: str) -> dict[str, dict[str, list[int]]]:
-    """``{topic: {partition: [first_offset, end_offset]}}`` of a landed table.
-
-    Row-group statistics answer for row groups holding a single partition;
-    only row groups mixing partitions are read, and then only three columns.
+    ``path`` is a folder of Parquet files or one file. A batch takes all new files,
+    or at most ``files_per_batch``. Copies of records are in the stream; jobs count
+    each record once.
     """
-    import pyarrow as pa
-
-    bounds: dict[tuple[str, int], list[int]] = {}
-
-    def add(topic, part, lo, hi):
-        cur = bounds.get((topic, part))
-        bounds[(topic, part)] = [lo, hi + 1] if cur is None else [min(cur[0], lo), max(cur[1], hi + 1)]
-
-    for frag in _dataset(path).get_fragments():
-        meta = frag.metadata
-        names = meta.schema.to_arrow_schema().names
-        idx = {n: names.index(n) for n in ("topic", "partition", "offset")}
-        mixed = []
-        for rg in range(meta.num_row_groups):
-            if meta.row_group(rg).num_rows == 0:
-                continue
-            stats = [meta.row_group(rg).column(idx[n]).statistics for n in ("topic", "partition", "offset")]
-            single = all(s is not None and s.has_min_max for s in stats) and all(
-                s.min == s.max for s in stats[:2]
-            )
-            if single:
-                add(stats[0].min, int(stats[1].min), int(stats[2].min), int(stats[2].max))
-            else:
-                mixed.append(rg)
-        if mixed:
-            table = frag.subset(row_group_ids=mixed).to_table(columns=["topic", "partition", "offset"])
-            table = table.filter(pa.compute.is_valid(table["offset"]))
-            agg = table.group_by(["topic", "partition"]).aggregate([("offset", "min"), ("offset", "max")])
-            for t, p, lo, hi in zip(*(agg[c].to_pylist() for c in ("topic", "partition", "offset_min", "offset_max")), strict=True):
-                add(t, int(p), int(lo), int(hi))
-    out: dict[str, dict[str, list[int]]] = {}
-    for (t, p), b in bounds.items():
-        out.setdefault(t, {})[str(p)] = b
-    return out
-
-
-def _last_checkpointed(checkpoint: str | None) -> dict | None:
-    """The end offsets of the newest batch in a query checkpoint, if any."""
-    if not checkpoint:
-        return None
-    from pyarrow import fs
-
-    if "://" in checkpoint or checkpoint.startswith("file:"):
-        filesystem, base = fs.FileSystem.from_uri(checkpoint)
-    else:
-        filesystem, base = fs.LocalFileSystem(), checkpoint
-    infos = filesystem.get_file_info(fs.FileSelector(f"{base}/offsets", allow_not_found=True))
-    batches = [int(i.base_name) for i in infos if i.type == fs.FileType.File and i.base_name.isdigit()]
-    if not batches:
-        return None
-    with filesystem.open_input_stream(f"{base}/offsets/{max(batches)}") as f:
-        lines = f.read().decode("utf-8").splitlines()
-    return json.loads(lines[2]) if len(lines) > 2 else None
-
-
-class LandedTopicStreamReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
-        self.path = options["path"]
-        self.starting = options.get("startingOffsets", "earliest")
-        cap = options.get("maxOffsetsPerPartition")
-        self.cap = int(cap) if cap else None
-        self.checkpoint = options.get("checkpointLocation")
-        self.split = int(options.get("maxOffsetsPerSplit", 1_000_000))
-        self._position: dict | None = None
-
-    def initialOffset(self) -> dict:
-        saved = {} if self.starting in (None, "", "earliest") else json.loads(self.starting)
-        start: dict[str, dict[str, int]] = {}
-        for topic, parts in partition_bounds(self.path).items():
-            for part, (first, end) in parts.items():
-                s = saved.get(topic, {}).get(part)
-                start.setdefault(topic, {})[part] = first if s is None else min(max(int(s), first), end)
-        self._position = start
-        return start
-
-    def latestOffset(self) -> dict:
-        base = self._position or _last_checkpointed(self.checkpoint) or self.initialOffset()
-        latest: dict[str, dict[str, int]] = {}
-        for topic, parts in partition_bounds(self.path).items():
-            for part, (first, end) in parts.items():
-                s = max(int(base.get(topic, {}).get(part, first)), first)
-                e = end if self.cap is None else min(end, s + self.cap)
-                latest.setdefault(topic, {})[part] = max(e, int(base.get(topic, {}).get(part, e)))
-        for topic, parts in base.items():
-            for part, s in parts.items():
-                latest.setdefault(topic, {}).setdefault(part, int(s))
-        return latest
-
-    def partitions(self, start: dict, end: dict):
-        ranges = []
-        for topic, parts in end.items():
-            for part, e in parts.items():
-                s = int(start.get(topic, {}).get(part, 0))
-                for lo in range(s, int(e), self.split):
-                    ranges.append(OffsetRange(self.path, topic, int(part), lo, min(int(e), lo + self.split)))
-        self._position = end
-        return ranges
-
-    def read(self, partition: OffsetRange):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        f = (
-            (ds.field("topic") == partition.topic)
-            & (ds.field("partition") == partition.partition)
-            & (ds.field("offset") >= partition.start)
-            & (ds.field("offset") < partition.end)
-        )
-        table = _dataset(partition.path).to_table(columns=_COLUMNS, filter=f)
-        if table.num_rows == 0:
-            return
-        table = table.take(pc.sort_indices(table, [("offset", "ascending")]))
-        offs = table["offset"].to_numpy()
-        keep = np.ones(len(offs), dtype=bool)
-        keep[1:] = offs[1:] != offs[:-1]
-        table = table.filter(pa.array(keep))
-        table = table.cast(
-            pa.schema(
-                [
-                    ("topic", pa.string()),
-                    ("partition", pa.int32()),
-                    ("offset", pa.int64()),
-                    ("timestamp", pa.timestamp("us", tz="UTC")),
-                    ("key", pa.string()),
-                    ("value", pa.string()),
-                ]
-            )
-        )
-        yield from table.to_batches()
-
-    def commit(self, end: dict) -> None:
-        self._position = self._position or end
-
-
-class LandedTopicSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
-
-    def schema(self) -> str:
-        return RECORD_DDL
-
-    def streamReader(self, schema):
-        return LandedTopicStreamReader(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(LandedTopicSource)
-
-
-def read_topic_stream(
-    spark: SparkSession,
-    path: str,
-    *,
-    starting_offsets: dict | None = None,
-    max_offsets_per_partition: int | None = None,
-    checkpoint: str | None = None,
-) -> DataFrame:
-    """A streaming DataFrame of the records of a landed topic table."""
-    register(spark)
-    reader = spark.readStream.format(SOURCE_NAME).option("path", path)
-    if starting_offsets:
-        reader = reader.option("startingOffsets", json.dumps(starting_offsets))
-    if max_offsets_per_partition:
-        reader = reader.option("maxOffsetsPerPartition", str(max_offsets_per_partition))
-    if checkpoint:
-        reader = reader.option("checkpointLocation", checkpoint)
-    return reader.load()
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A pattern also takes a single file, which a plain path does not.
+    return reader.parquet(f"{path.rstrip('/')}*")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:

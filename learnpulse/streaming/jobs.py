@@ -1,37 +1,32 @@
-"""Structured Streaming jobs: quiz mastery, the page fan-out, batching and archiving.
-
-Every job reads a stream with the record columns (a broker topic, or a landed
-topic table through ``learnpulse.sources.topic_stream``) and keeps its
-position in its checkpoint, so a restart neither loses nor repeats records.
-
-* Quiz mastery keeps per-key totals in the state store (a streaming aggregate
-  in update mode) and writes the changed keys' absolute totals to the serving
-  tables, then the next offsets to the ledger, in ``foreachBatch``. Rejected
-  records go to a quarantine table from a second, stateless query.
-* The page job reads the topic once. Each micro-batch is folded into the page
-  and province tables, which are small and fixed in size (pages, provinces):
-  version ``n`` of a table is computed from the newest version below ``n``, so
-  a replayed batch rewrites the same version. Quarantine, funnel, province
-  totals, top 3 and ledger all come from the one read and one checkpoint.
+"""Structured Streaming jobs: quiz mastery, the page fan-out, learner activity, archiving.
+
+Every job reads a stream with the record columns (a broker topic, or the files of
+a landed topic) and keeps its position in its checkpoint. Each micro-batch goes
+through ``ReadPositions``, which knows the ranges of offsets counted so far: a
+record that was landed twice counts once, however late its copy comes.
+
+A batch writes absolute totals of the keys it has, computed from the newest
+tables before it. Tables are numbered by batch, so a batch replayed after a
+failure writes the same again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from learnpulse.functions.text import is_strict_int, strict_int, tab_fields
 from learnpulse.functions.times import format_day, format_stamp
-from learnpulse.operators import geo, offsets, page, quiz
-from learnpulse.operators.merge import merge_counts, take_over_pages, take_over_quiz
+from learnpulse.operators import activity, geo, offsets, page, quiz
+from learnpulse.operators.merge import merge_counts, stored_questions, take_over_pages, take_over_quiz
 from learnpulse.operators.quiz import KEY
-from learnpulse.sinks.tables import ChangeTable, ServingTable
+from learnpulse.sinks.tables import ChangeTable, ServingTable, write_folder
+from learnpulse.sources.tables import RECORD_ID, RECORD_SCHEMA, distinct_records
 
 
 @dataclass(frozen=True)
@@ -79,157 +74,119 @@ def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
 
 # ---------------------------------------------------------------- quiz mastery
 
-HISTORY_COLUMNS = [*KEY, "questionids", "createtime", "updatetime"]
-DETAIL_COLUMNS = [
-    *KEY,
-    "qz_sum",
-    "qz_count",
-    "qz_istrue",
-    "correct_rate",
-    "mastery_rate",
-    "createtime",
-    "updatetime",
-]
-
-
-def quiz_state_updates(records: DataFrame) -> DataFrame:
-    """One streaming aggregate for both the quiz totals and the consumed positions.
-
-    Every record yields a position row ``(topic, partition, offset)``; a valid
-    answer also yields a key row. Grouping on ``kind`` plus both keys keeps one
-    state entry per quiz key and one per topic partition.
+DETAIL_SCHEMA = """
+userid int, courseid int, pointid int, qz_sum long, qz_count long, qz_istrue long,
+correct_rate double, mastery_rate double, createtime string, updatetime string
+"""
+DETAIL_COLUMNS = [c.split()[0] for c in DETAIL_SCHEMA.split(",")]
+
+
+class ReadPositions:
+    """Which offsets a job has counted, and the ledger of its consumer group.
+
+    With ``resume`` a first start begins at the positions that ``ledger`` has for
+    the group; the rest of the ledger is carried over either way.
     """
-    value = F.col("value")
-    fields = tab_fields(value)
-    ok = value.isNotNull() & (F.size(fields) == 6) & F.forall(F.slice(fields, 1, 3), lambda x: is_strict_int(x))
-    ok = F.coalesce(ok, F.lit(False))
-
-    def row(kind, ids, topic, part, off, q, flag, ts):
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            *[c.alias(k) for c, k in zip(ids, KEY, strict=True)],
-            topic.alias("topic"),
-            part.alias("partition"),
-            off.alias("offset"),
-            q.alias("questionid"),
-            flag.alias("istrue"),
-            ts.alias("createtime"),
-        )
 
-    nul_int, nul_str = F.lit(None).cast("int"), F.lit(None).cast("string")
-    position = row(
-        "position", [nul_int] * 3, F.col("topic"), F.col("partition"), F.col("offset"), nul_str, nul_str, nul_str
-    )
-    answer = row(
-        "answer",
-        [strict_int(F.get(fields, i)) for i in range(3)],
-        nul_str,
-        nul_int,
-        F.lit(None).cast("long"),
-        F.get(fields, 3),
-        F.get(fields, 4),
-        F.get(fields, 5),
-    )
-    rows = records.select(
-        F.explode(F.filter(F.array(position, answer), lambda r: (r["kind"] == "position") | ok)).alias("r")
-    ).select("r.*")
-    return rows.groupBy("kind", *KEY, "topic", "partition").agg(
-        F.count(F.lit(1)).alias("qz_sum"),
-        F.count_if(F.col("istrue") == "1").alias("qz_istrue"),
-        F.collect_set("questionid").alias("questions"),
-        F.min("createtime").alias("createtime"),
-        (F.max("offset") + F.lit(1)).alias("untilOffset"),
+    def __init__(self, spark: SparkSession, root: str, group: str, ledger: DataFrame | None = None, resume: bool = False):
+        self.counted = ServingTable(spark, root, "counted_offsets")
+        self.ledger = ServingTable(spark, root, "offset_manager")
+        self.group = group
+        self.first_ledger = ledger
+        self.first_ranges = offsets.saved_ranges(ledger, group) if resume and ledger is not None else None
+
+    def _ranges(self, batch_id: int) -> DataFrame | None:
+        ranges = self.counted.read(before=batch_id)
+        return self.first_ranges if ranges is None else ranges
+
+    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records of a batch that have not been counted, each once."""
+        records, ranges = distinct_records(batch), self._ranges(batch_id)
+        return records if ranges is None else offsets.outside_ranges(records, ranges)
+
+    def save(self, records: DataFrame, batch_id: int) -> None:
+        """Count ``records``, which ``new_records`` gave, after their outputs are written."""
+        ranges, known = offsets.offset_ranges(records), self._ranges(batch_id)
+        self.counted.write(ranges if known is None else offsets.join_ranges(known.unionByName(ranges)), batch_id)
+        positions = offsets.next_of_ranges(self.counted.read(before=batch_id + 1), self.group)
+        self.ledger.upsert(positions, offsets.LEDGER_KEY, ["untilOffset"], batch_id, seed=self.first_ledger)
+
+
+def start_batches(
+    records: DataFrame, write: Callable[[DataFrame, int], None], root: str, name: str, pace: Pace
+) -> StreamingQuery:
+    """Give each micro-batch of ``records`` to ``write``, with the job's checkpoint under ``root``."""
+    return (
+        records.writeStream.queryName(f"{name}_{abs(hash(root))}")
+        .option("checkpointLocation", f"{root}/_checkpoints/{name}")
+        .trigger(**pace.trigger)
+        .foreachBatch(write)
+        .start()
     )
 
 
 class QuizTablesWriter:
-    """``foreachBatch`` sink: changed keys to history and detail, then the ledger.
+    """``foreachBatch`` sink: quarantine, new questions of each key, totals of the batch's keys, ledger.
 
-    ``stored`` are the history and detail tables of an earlier run. They are read
-    as they are now, stay as they are, and count into every total.
+    A question that a key has answered is one row of ``qz_point_history``, written
+    when it is new. ``qz_point_detail`` has the totals of each key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, group: str, ledger_seed: DataFrame | None = None,
-                 clock: dt.datetime | None = None, stored: tuple[DataFrame, DataFrame] | None = None):
-        self.history = ChangeTable(spark, root, "qz_point_history", KEY)
+    def __init__(
+        self, spark: SparkSession, root: str, positions: ReadPositions, clock: dt.datetime | None = None
+    ):
+        self.root, self.positions, self.clock = root, positions, clock
+        self.questions = ChangeTable(spark, root, "qz_point_history", [*KEY, "questionid"])
         self.detail = ChangeTable(spark, root, "qz_point_detail", KEY)
-        self.stored = stored
-        self.ledger = ServingTable(spark, root, "offset_manager")
-        self.group = group
-        self.ledger_seed = ledger_seed
-        self.clock = clock
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        updates.persist()
+    def take_over(self, history: DataFrame, detail: DataFrame) -> None:
+        """Start from the tables of an earlier run."""
+        ids = stored_questions(history).select(*KEY, F.explode("stored_ids").alias("questionid"))
+        self.questions.seed(ids.distinct())
+        nothing_new = quiz.quiz_totals(quiz.quiz_answers(history.sparkSession.createDataFrame([], RECORD_SCHEMA)))
+        totals = take_over_quiz(nothing_new, history, detail).withColumn("updatetime", F.lit(None).cast("string"))
+        self.detail.seed(totals.select(*DETAIL_COLUMNS))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = self.positions.new_records(batch, batch_id).persist()
         try:
-            stamp = F.lit(format_stamp(self.clock, "UTC"))
-            totals = updates.where(F.col("kind") == "answer").select(
-                *KEY,
-                F.array_sort("questions").alias("questions"),
-                "qz_sum",
-                "qz_istrue",
-                "createtime",
+            write_folder(quiz.quiz_rejects(records, dedup=False), f"{self.root}/quiz_quarantine/batch={batch_id}")
+            answered = quiz.quiz_answers(records, dedup=False).groupBy(*KEY, "questionid").agg(
+                F.count(F.lit(1)).alias("n"), F.count_if(F.col("istrue") == "1").alias("right"), F.min("createtime").alias("time")
             )
-            totals = quiz.with_rates(totals.withColumn("qz_count", F.size("questions").cast("long")))
-            if self.stored:
-                seen = totals.select(*KEY)
-                totals = take_over_quiz(totals, *(t.join(seen, KEY, "left_semi") for t in self.stored))
-            else:
-                totals = totals.withColumn("questionids", F.array_join("questions", ","))
-            totals = totals.withColumn("updatetime", stamp)
-            self.history.write(totals.select(*HISTORY_COLUMNS), batch_id)
-            self.detail.write(totals.select(*DETAIL_COLUMNS), batch_id)
-            positions = updates.where(F.col("kind") == "position").select(
-                F.lit(self.group).alias("groupid"), "topic", "partition", "untilOffset"
+            known = self.questions.read(before=batch_id)
+            fresh = answered.select(*KEY, "questionid")
+            self.questions.write(fresh if known is None else fresh.join(known, [*KEY, "questionid"], "left_anti"), batch_id)
+            counted = self.questions.written(batch_id).groupBy(*KEY).agg(F.count(F.lit(1)).alias("questions"))
+            totals = answered.groupBy(*KEY).agg(F.sum("n").alias("n"), F.sum("right").alias("right"), F.min("time").alias("time"))
+            totals = totals.join(counted, KEY, "left")
+            before = self.detail.read(before=batch_id)
+            if before is None:
+                before = batch.sparkSession.createDataFrame([], DETAIL_SCHEMA)
+            plus = lambda old, new: (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).cast("long").alias(old)
+            merged = totals.join(before.select(*KEY, "qz_sum", "qz_count", "qz_istrue", "createtime"), KEY, "left").select(
+                *KEY, plus("qz_sum", "n"), plus("qz_count", "questions"), plus("qz_istrue", "right"),
+                F.least("createtime", "time").alias("createtime"),
+                F.lit(format_stamp(self.clock, "UTC")).alias("updatetime"),
             )
-            self.ledger.upsert(positions, offsets.LEDGER_KEY, ["untilOffset"], batch_id, seed=self.ledger_seed)
+            self.detail.write(quiz.with_rates(merged).select(*DETAIL_COLUMNS), batch_id)
+            self.positions.save(records, batch_id)
         finally:
-            updates.unpersist()
-
-
-def start_quiz_mastery(
-    records: DataFrame,
-    root: str,
-    group: str,
-    pace: Pace = Pace(),
-    ledger_seed: DataFrame | None = None,
-    clock: dt.datetime | None = None,
-    quarantine_records: DataFrame | None = None,
-    stored: tuple[DataFrame, DataFrame] | None = None,
-) -> list[StreamingQuery]:
-    """Start the mastery query and, given a second read of the topic, its quarantine query."""
-    spark = records.sparkSession
-    writer = QuizTablesWriter(spark, root, group, ledger_seed, clock, stored)
-    state = (
-        quiz_state_updates(records)
-        .writeStream.queryName(f"quiz_mastery_{abs(hash(root))}")
-        .outputMode("update")
-        .option("checkpointLocation", f"{root}/_checkpoints/mastery")
-        .trigger(**pace.trigger)
-        .foreachBatch(writer)
-        .start()
-    )
-    started = [state]
-    if quarantine_records is not None:
-        rejects = quiz.quiz_rejects(quarantine_records, dedup=False)
-        started.append(
-            rejects.writeStream.queryName(f"quiz_quarantine_{abs(hash(root))}")
-            .format("parquet")
-            .option("path", f"{root}/quiz_quarantine")
-            .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
-            .trigger(**pace.trigger)
-            .start()
-        )
-    return started
+            records.unpersist()
+
+
+def read_quiz_history(spark: SparkSession, root: str) -> DataFrame:
+    """The questions of each key as one text, sorted by code point."""
+    rows = ChangeTable(spark, root, "qz_point_history", [*KEY, "questionid"]).read()
+    return rows.groupBy(*KEY).agg(F.array_join(F.array_sort(F.collect_set("questionid")), ",").alias("questionids"))
 
 
 def read_quiz_tables(spark: SparkSession, root: str) -> DataFrame:
     """History and detail serving tables joined into the full mastery view."""
-    h = ChangeTable(spark, root, "qz_point_history", KEY).read()
     d = ChangeTable(spark, root, "qz_point_detail", KEY).read()
-    return d.join(h.select(*KEY, "questionids"), KEY, "left").select(
+    return d.join(read_quiz_history(spark, root), KEY, "left").select(
         *KEY,
-        "questionids",
+        F.coalesce("questionids", F.lit("")).alias("questionids"),
         "qz_sum",
         "qz_count",
         "qz_istrue",
@@ -251,7 +208,7 @@ class PageTablesWriter:
         spark: SparkSession,
         root: str,
         ranges: DataFrame,
-        group: str,
+        positions: ReadPositions,
         steps: Sequence[int] = page.FUNNEL_STEPS,
         top_n: int = 3,
         funnel: bool = True,
@@ -261,7 +218,7 @@ class PageTablesWriter:
         self.spark = spark
         self.root = root
         self.lookup = geo.range_lookup(ranges).persist()
-        self.group = group
+        self.positions = positions
         self.steps = steps
         self.top_n = top_n
         self.funnel = funnel
@@ -271,132 +228,152 @@ class PageTablesWriter:
         self.new_views = ServingTable(spark, root, "new_page_views")
         self.totals = ServingTable(spark, root, "tmp_city_num_detail")
         self.top = ServingTable(spark, root, "top_city_num")
-        self.ledger = ServingTable(spark, root, "offset_manager")
 
     def _previous(self, table: ServingTable, batch_id: int) -> DataFrame | None:
         prev = table.read(before=batch_id)
         return prev if prev is not None else self.seeds.get(table.name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        """Parse every record once and count equal views once; all tables come from these counts."""
+        views = page.checked_views(self.positions.new_records(batch, batch_id)).persist()
+        counted = (
+            views.where("located").groupBy("ip", *page.PAGE_IDS).agg(F.count(F.lit(1)).alias("num")).persist()
+        )
         try:
-            page.page_rejects(batch, dedup=False).write.mode("overwrite").parquet(
-                f"{self.root}/page_quarantine/batch={batch_id}"
-            )
+            rejects = views.where("reason is not null").select(*RECORD_ID, "value", "reason")
+            write_folder(rejects, f"{self.root}/page_quarantine/batch={batch_id}")
             if self.funnel:
-                views = page.view_counts(page.funnel_rows(batch, dedup=False))
+                new = page.view_counts(counted.where("page_id is not null"), "num")
                 stored = self.seeds.get(self.pages.name)
                 prev = (self.pages if stored is None else self.new_views).read(before=batch_id)
-                merged = views if prev is None else page.merge_views(prev, views)
+                merged = new if prev is None else page.merge_views(prev, new)
                 if stored is not None:
                     # A stored page keeps its neighbours, so new views are added up apart from it.
                     self.new_views.write(merged, batch_id)
                     merged = take_over_pages(stored, self.new_views.read())
                 self.pages.write(page.funnel_rates(merged, self.steps), batch_id)
             if self.provinces:
-                events = page.page_events(batch, ["ip"], dedup=False)
-                delta = geo.province_clicks(events, self.lookup)
+                delta = geo.province_clicks(counted, self.lookup, weight="num")
                 prev = self._previous(self.totals, batch_id)
-                totals = delta if prev is None else merge_counts(prev, delta)
-                self.totals.write(totals, batch_id)
+                self.totals.write(delta if prev is None else merge_counts(prev, delta), batch_id)
                 self.top.replace(geo.top_provinces(self.totals.read(), self.top_n), batch_id)
-            positions = offsets.next_offsets(batch, self.group)
-            self.ledger.upsert(positions, offsets.LEDGER_KEY, ["untilOffset"], batch_id,
-                               seed=self.seeds.get("offset_manager"))
+            self.positions.save(views, batch_id)
         finally:
-            batch.unpersist()
+            counted.unpersist()
+            views.unpersist()
 
 
 def start_page_job(records: DataFrame, writer: PageTablesWriter, pace: Pace = Pace()) -> StreamingQuery:
-    return (
-        records.writeStream.queryName(f"page_job_{abs(hash(writer.root))}")
-        .option("checkpointLocation", f"{writer.root}/_checkpoints/pages")
-        .trigger(**pace.trigger)
-        .foreachBatch(writer)
-        .start()
-    )
+    return start_batches(records, writer, writer.root, "pages", pace)
 
 
-# ---------------------------------------------------------------- batching, archive, preview
+# ---------------------------------------------------------------- learner activity
 
+LEARNER_SCHEMA = """
+userid int, page_views long, answers long, plays long, watched_seconds long, last_seen timestamp, active_days long
+"""
+LEARNER_COLUMNS = [c.split()[0] for c in LEARNER_SCHEMA.split(",")]
 
-class BatchLedgerWriter:
-    """Records per micro-batch and partition, with the offset run each batch covered."""
 
-    def __init__(self, root: str):
-        self.root = root
+class LearnerTableWriter:
+    """``foreachBatch`` sink over records of the page, quiz and course-learning topics together.
+
+    Totals of a learner are upserted by ``userid``. A day on which a learner was
+    active is one row of ``learner_days``, written when it is new.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, positions: ReadPositions, topics: dict[str, str]):
+        self.root, self.positions, self.topics = root, positions, topics
+        self.learners = ChangeTable(spark, root, "learners", ["userid"])
+        self.days = ChangeTable(spark, root, "learner_days", ["userid", "day"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        summary = batch.groupBy("partition").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.min("offset").alias("first_offset"),
-            F.max("offset").alias("last_offset"),
-        )
-        summary.select(F.lit(batch_id).cast("long").alias("batch_id"), "*").write.mode("overwrite").parquet(
-            f"{self.root}/batches/batch={batch_id}"
-        )
+        records = self.positions.new_records(batch, batch_id).persist()
+        try:
+            of = {kind: records.where(F.col("topic") == topic) for kind, topic in self.topics.items()}
+            acts, rejects = activity.learner_activities(of["page"], of["quiz"], of["learn"])
+            write_folder(rejects, f"{self.root}/activity_quarantine/batch={batch_id}")
+            daily = activity.per_learner_and_day(acts).persist()
+            known, fresh = self.days.read(before=batch_id), daily.select("userid", "day")
+            self.days.write(fresh if known is None else fresh.join(known, ["userid", "day"], "left_anti"), batch_id)
+            new_days = self.days.written(batch_id).groupBy("userid").agg(F.count(F.lit(1)).alias("active_days"))
+            totals = activity.per_learner(daily).join(new_days, "userid", "left").select(*LEARNER_COLUMNS)
+            before = self.learners.read(before=batch_id)
+            if before is not None:
+                seen = before.join(totals.select("userid"), "userid", "left_semi")
+                totals = totals.unionByName(seen)
+            self.learners.write(activity.add_up(totals).select(*LEARNER_COLUMNS), batch_id)
+            self.positions.save(records, batch_id)
+            daily.unpersist()
+        finally:
+            records.unpersist()
 
 
-def start_batch_ledger(records: DataFrame, root: str, pace: Pace = Pace()) -> StreamingQuery:
-    return (
-        records.writeStream.queryName(f"micro_batches_{abs(hash(root))}")
-        .option("checkpointLocation", f"{root}/_checkpoints/batches")
-        .trigger(**pace.trigger)
-        .foreachBatch(BatchLedgerWriter(root))
-        .start()
-    )
+# ---------------------------------------------------------------- delivery, archive, preview
+
+
+class RecordWriter:
+    """``foreachBatch`` sink that delivers every record once, unchanged."""
+
+    def __init__(self, root: str, positions: ReadPositions):
+        self.root, self.positions = root, positions
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = self.positions.new_records(batch, batch_id).persist()
+        try:
+            write_folder(records, f"{self.root}/records/batch={batch_id}")
+            self.positions.save(records, batch_id)
+        finally:
+            records.unpersist()
 
 
-def read_batch_ledger(spark: SparkSession, root: str) -> DataFrame:
-    schema = "batch_id bigint, partition int, records bigint, first_offset bigint, last_offset bigint"
-    return spark.read.schema(schema).parquet(f"{root}/batches/batch=*")
+def read_delivered(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/records/batch=*")
 
 
 ARCHIVE_CODECS = ("snappy", "gzip", "none")
 
 
-def start_raw_archive(
-    records: DataFrame,
-    base: str,
-    checkpoint: str,
-    codec: str = "snappy",
-    clock: dt.datetime | None = None,
-    pace: Pace = Pace(3, 20),
-) -> StreamingQuery:
-    """Append raw values to text files under ``base/topic=<t>/dt=<yyyyMMdd>``.
+class ArchiveWriter:
+    """``foreachBatch`` sink: raw values as text under ``base/topic=<t>/dt=<yyyyMMdd>/batch=<run and number>``.
 
-    ``dt`` is the processing day: the batch time in UTC, or the fixed ``clock``.
-    The file sink commits each batch once, so files are only ever added.
+    ``dt`` is the processing day in UTC, or that of the fixed ``clock``. A replayed
+    batch replaces its own files only, so the files of other batches and earlier
+    archives stay as they are.
     """
-    if codec not in ARCHIVE_CODECS:
-        raise ValueError(f"codec must be one of {ARCHIVE_CODECS}")
-    day = F.lit(format_day(clock, "UTC")) if clock else F.date_format(
-        F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyyMMdd"
-    )
-    lines = records.where(F.col("value").isNotNull()).select("value", "topic", day.alias("dt"))
-    return (
-        lines.writeStream.queryName(f"raw_archive_{abs(hash(base))}")
-        .format("text")
-        .partitionBy("topic", "dt")
-        .option("compression", codec)
-        .option("path", base)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**pace.trigger)
-        .start()
-    )
+
+    def __init__(self, base: str, run: str, positions: ReadPositions, codec: str = "snappy", clock: dt.datetime | None = None):
+        if codec not in ARCHIVE_CODECS:
+            raise ValueError(f"codec must be one of {ARCHIVE_CODECS}")
+        self.base, self.run, self.positions, self.codec, self.clock = base, run, positions, codec, clock
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = self.positions.new_records(batch, batch_id).persist()
+        try:
+            day, part = F.lit(format_day(self.clock, "UTC")), F.lit(f"{self.run}-{batch_id}")
+            lines = records.where(F.col("value").isNotNull()).select("value", "topic", day.alias("dt"), part.alias("batch"))
+            writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", self.codec)
+            writer.partitionBy("topic", "dt", "batch").text(self.base)
+            self.positions.save(records, batch_id)
+        finally:
+            records.unpersist()
+
+
+def start_raw_archive(records: DataFrame, writer: ArchiveWriter, root: str, pace: Pace = Pace(3, 20)) -> StreamingQuery:
+    """Archive a topic; a new archive with the ledger of an earlier one goes on where that ended."""
+    return start_batches(records, writer, root, "archive", pace)
 
 
 def read_archive(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema("value string, topic string, dt string").text(base).select("topic", "dt", "value")
+    rows = spark.read.schema("value string, topic string, dt string, batch string").text(base)
+    return rows.select("topic", "dt", "value")
 
 
-def start_preview(records: DataFrame, n: int = 10, pace: Pace = Pace()) -> StreamingQuery:
-    """Print up to ``n`` values of each micro-batch to the console."""
-    return (
-        records.select("partition", "offset", "value")
-        .writeStream.format("console")
-        .option("numRows", n)
-        .option("truncate", False)
-        .trigger(**pace.trigger)
-        .start()
-    )
+def start_preview(records: DataFrame, root: str, n: int = 10, pace: Pace = Pace()) -> StreamingQuery:
+    """Print up to ``n`` values of each micro-batch, those with the smallest partition and offset."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*RECORD_ID, "value").distinct().orderBy("partition", "offset").limit(n).collect()
+        print(f"Batch {batch_id}", *(f"{r.partition}:{r.offset} {r.value}" for r in rows), sep="\n")
+
+    return start_batches(records, show, root, "preview", pace)

@@ -1,11 +1,19 @@
 """Batch jobs against their SQL statements of the same result, run in DuckDB."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from learnpulse.plans import pages, quiz, records, state
+from learnpulse.plans import pages, quiz, records, state, streams
 from tests.helpers import assert_same_rows
 
+
+
+def stamped_rows(spark, data_dir):
+    return state.update_timestamp(spark, data_dir, dt.datetime(2026, 4, 1, 8, 30, 15, 750000, tzinfo=dt.timezone.utc))
+
+
 CASES = [
     (quiz.quiz_mastery, quiz.QUIZ_MASTERY_SQL),
     (quiz.quiz_attempts, quiz.QUIZ_ATTEMPTS_SQL),
@@ -22,16 +30,16 @@ CASES = [
     (records.record_dedup, records.RECORD_DEDUP_SQL),
     (records.record_payload, records.RECORD_PAYLOAD_SQL),
     (records.day_bucket, records.DAY_BUCKET_SQL),
-    (records.stream_preview, records.STREAM_PREVIEW_SQL),
+    (streams.stream_preview, streams.STREAM_PREVIEW_SQL),
     (records.consumer_lag, records.CONSUMER_LAG_SQL),
-    (records.resume_from_offsets, records.RESUME_FROM_OFFSETS_SQL),
+    (streams.resume_from_offsets, streams.RESUME_FROM_OFFSETS_SQL),
     (records.offset_ledger, records.OFFSET_LEDGER_SQL),
     (records.strip_numbering, records.STRIP_NUMBERING_SQL),
     (state.composite_key, state.COMPOSITE_KEY_SQL),
     (state.percent_format, state.PERCENT_FORMAT_SQL),
     (state.safe_ratio_job, state.SAFE_RATIO_SQL),
     (state.state_table_scan, state.STATE_TABLE_SCAN_SQL),
-    (state.update_timestamp, state.UPDATE_TIMESTAMP_SQL),
+    (stamped_rows, state.UPDATE_TIMESTAMP_SQL),
     (state.stored_quiz_consistency, state.STORED_QUIZ_CONSISTENCY_SQL),
     (state.keyed_update, state.KEYED_UPDATE_SQL),
     (state.snapshot_overwrite, state.SNAPSHOT_OVERWRITE_SQL),

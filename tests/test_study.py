@@ -157,6 +157,26 @@ def test_ranges_past_the_address_space_still_locate(spark):
     assert {tuple(r) for r in geo.province_clicks(clicks, geo.range_lookup(table)).collect()} == {("End", 1), ("Start", 1)}
 
 
+def test_ranges_past_the_address_space_overlap(spark):
+    schema = "start_ip long, end_ip long, region string"
+    ranges = spark.createDataFrame([(-5, 10, "a|0|A|x|y"), (3, 8, "a|0|B|x|y"), (20, 30, "a|0|C|x|y")], schema)
+    assert {tuple(r) for r in geo.range_problems(ranges).collect()} == {(-5, 10, "bad_bounds"), (3, 8, "overlap")}
+
+
+def test_numbers_keep_their_spelling(spark):
+    line = r'{"uid":1.50,"app_id": 1e3,"device_id":"a: 1.50 \"2","ip":-0.10,"page_id":7,"x":{"uid":2.0},"last_page_id":true}'
+    row = page.page_events(records(spark, [line])).first()
+    assert (row.uid, row.app_id, row.device_id, row.ip) == ("1.50", "1e3", 'a: 1.50 "2', "-0.10")
+    assert (row.page_id, row.last_page_id, row.next_page_id) == ("7", "true", "")
+
+
+def test_plays_that_never_end_are_in_a_session(spark):
+    fields = ("userId", "cwareId", "videoId", "chapterId", "edutypeId", "subjectId", "speed", "ps", "pe", "ts")
+    line = json.dumps(dict.fromkeys(fields, 1) | {"sourceType": "APP", "te": 10**16})
+    rows = study.study_sessions(records(spark, []), records(spark, []), records(spark, [line]))
+    assert [tuple(r) for r in rows.selectExpr("userid", "plays", "year(session_end)").collect()] == [(1, 1, 9999)]
+
+
 def test_question_sets_join_stored_and_new(spark):
     new = spark.createDataFrame([(1, 1, 1, ["b", "c"]), (2, 1, 1, ["x"])], "userid int, courseid int, pointid int, questions array<string>")
     old = spark.createDataFrame([(1, 1, 1, "c,,a")], "userid int, courseid int, pointid int, questionids string")
@@ -194,7 +214,8 @@ def test_a_failed_read_stops_the_stream_and_loses_nothing(spark, tmp_path, monke
 
     def run():
         stream = spark.readStream.schema(RECORD).parquet(source)
-        jobs.run_until_caught_up([jobs.start_page_job(stream, jobs.PageTablesWriter(spark, root, ranges, "g"), jobs.Pace(1, None))])
+        writer = jobs.PageTablesWriter(spark, root, ranges, jobs.ReadPositions(spark, root, "g"))
+        jobs.run_until_caught_up([jobs.start_page_job(stream, writer, jobs.Pace(1, None))])
 
     spark.createDataFrame([("t", 0, i, T0, None, v) for i, v in enumerate(lines)], RECORD).write.parquet(source)
     run()
@@ -243,17 +264,12 @@ def test_archive_keeps_every_value(spark, tmp_path, codec):
     records(spark, ["a", "", None, "é\tb"], "qz_log").distinct().write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(RECORD).parquet(str(tmp_path / "in"))
     base = str(tmp_path / "out")
-    jobs.run_until_caught_up([jobs.start_raw_archive(stream, base, str(tmp_path / "ck"), codec, T0, jobs.Pace(1, None))])
+    root = str(tmp_path / "run")
+    writer = jobs.ArchiveWriter(base, "first", jobs.ReadPositions(spark, root, "g"), codec, T0)
+    jobs.run_until_caught_up([jobs.start_raw_archive(stream, writer, root, jobs.Pace(1, None))])
     assert sorted(map(tuple, jobs.read_archive(spark, base).collect())) == [("qz_log", "20260301", v) for v in ("", "a", "é\tb")]
 
 
-def test_preview_prints_a_stream(spark, tmp_path):
-    records(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "in"))
-    query = jobs.start_preview(spark.readStream.schema(RECORD).parquet(str(tmp_path / "in")), 2, jobs.Pace(1, None))
-    jobs.run_until_caught_up([query])
-    assert query.exception() is None and query.lastProgress["batchId"] >= 0
-
-
 @pytest.mark.parametrize("preset", [replay.QUIZ_REPLAY, replay.PAGE_REPLAY, replay.LEARN_REPLAY, replay.REGISTER_REPLAY])
 def test_replay_publishes_every_line(spark, tmp_path, preset):
     (tmp_path / "log").write_bytes("one\n\nthree\té\nlast".encode())
