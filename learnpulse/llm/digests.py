@@ -255,7 +255,10 @@ def compare_with_edits(docs: DataFrame, ranks: np.ndarray | None = None) -> Data
     from_last = Window.orderBy(F.desc("block"))
     before = F.coalesce(F.lag("block").over(from_last), F.min("block").over(Window.partitionBy()))
     heads = rows.groupBy("block").agg(F.max("doc_id").alias("head")).select("head", before.alias("before"))
-    following = rows.join(heads, rows["doc_id"].eqNullSafe(heads["head"])).select("doc_id", "text", F.col("before").alias("block"))
+    # One row for each block; shuffling for this join would move all texts once more.
+    following = rows.join(F.broadcast(heads), rows["doc_id"].eqNullSafe(heads["head"])).select(
+        "doc_id", "text", F.col("before").alias("block")
+    )
     together = rows.withColumn("follows", F.lit(False)).unionByName(following.withColumn("follows", F.lit(True)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
