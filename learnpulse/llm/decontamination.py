@@ -14,8 +14,10 @@ SUBSTITUTIONS = 2
 #: window are replaced, one of the masks fits between them somewhere.
 MASKS = ("11010111", "11110011")
 SPAN = len(MASKS[0])
-#: Benchmark seeds sent to all executors at once, about 100 bytes each.
-BROADCAST_SEEDS = 500_000
+#: Places from the first to the last word of any window that holds a seed, counted from the seed's first word.
+NEAR = range(SPAN - WINDOW, WINDOW)
+#: Memory for the benchmark seeds that are sent to all executors at once.
+BROADCAST_BYTES = 100_000_000
 
 
 def words(text: Column) -> Column:
@@ -23,27 +25,46 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(table: DataFrame, *keep: str) -> DataFrame:
-    """A row for each mask at each position ``at`` of ``words``."""
-    hashes = [
+def _run_hash(length: int) -> Column:
+    """A hash of the ``length`` words from ``at`` on, for items too short for a mask."""
+    return F.xxhash64(F.lit(-length), *(F.get("words", F.col("at") + i) for i in range(length)))
+
+
+def _mask_hashes() -> list[Column]:
+    """A hash for each mask laid on the words from ``at`` on."""
+    return [
         F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + i) for i, used in enumerate(mask) if used == "1"))
         for k, mask in enumerate(MASKS)
     ]
-    return (
-        table.filter(F.size("words") >= SPAN)
-        .select(*keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("at"))
-        .select(*keep, "words", "at", F.explode(F.array(*hashes)).alias("seed"))
+
+
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """``seed, item_id, n_words, near``: all seeds of the benchmark, each with the words around it only."""
+    n = F.size("words")
+    placed = items.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(n - SPAN, F.lit(0)))))
+    seeds = F.array(*_mask_hashes())
+    for length in range(1, SPAN):
+        seeds = F.when(n == length, F.array(_run_hash(length))).otherwise(seeds)
+    near = F.array(*(F.get("words", F.col("at") + k) for k in NEAR))
+    return placed.select("item_id", n.alias("n_words"), near.alias("near"), F.explode(seeds).alias("seed"))
+
+
+def _text_seeds(docs: DataFrame, short: list[int]) -> DataFrame:
+    """``doc_id, words, at, seed`` for each mask, and each of the ``short`` lengths, at each word."""
+    placed = docs.filter(F.size("words") > 0).select(
+        "doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at")
     )
+    return placed.select("*", F.explode(F.array(*_mask_hashes(), *map(_run_hash, short))).alias("seed"))
 
 
 def _same_words() -> Column:
     """Where document and item agree (1 or 0), from the first to the last window that holds the seed."""
 
-    def same(k: Column) -> Column:
-        equal = F.get("words", F.col("at") + k) == F.get("item_words", F.col("item_at") + k)
+    def same(word: Column, i: Column) -> Column:
+        equal = F.get("words", F.col("at") + i + NEAR.start) == word
         return F.coalesce(equal, F.lit(False)).cast("int")
 
-    return F.transform(F.sequence(F.lit(SPAN - WINDOW), F.lit(WINDOW - 1)), same)
+    return F.transform("near", same)
 
 
 def _best_window(same: Column) -> Column:
@@ -59,37 +80,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document (``doc_id, text``) holds an item (``item_id, text``) if some
     ``WINDOW`` words of both are in line with at most ``SUBSTITUTIONS``
-    replaced; of an item with fewer words, all must be there, and one under
-    ``SPAN`` words is too short to tell. ``equal_words`` is the best window's,
-    ``at_word`` where its seed starts. Null texts hold nothing; repeated rows
-    give one result.
+    replaced, which leaves ``WINDOW - SUBSTITUTIONS`` equal ones. As many are
+    needed of an item with fewer words, or all if it has no more. So an item of
+    one word is in every text with this word; leave such items out.
+    ``equal_words`` is the best window's, ``at_word`` where its seed starts.
+    Null texts and items without words hold nothing; repeated rows give one
+    result.
 
     Every word position of every document is looked up in the benchmark's seeds
-    where it is read. A benchmark with more than ``BROADCAST_SEEDS`` seeds is
-    taken in blocks of items, each with a pass over the documents.
+    where it is read. A seed carries the words around it, so its size does not
+    depend on the item's. Seeds that need more than ``BROADCAST_BYTES`` are taken
+    in blocks, each with a pass over the documents.
     """
     items = stored(
-        benchmark.select("item_id", words(F.col("text")).alias("words")).distinct(), "benchmark-words"
+        benchmark.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0).distinct(),
+        "benchmark-words",
     )
-    n_seeds = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    blocks = -(-n_seeds * len(MASKS) // BROADCAST_SEEDS) or 1
-    positions = _seeds(docs.select("doc_id", words(F.col("text")).alias("words")), "doc_id")
+    lengths = items.filter(F.size("words") < SPAN).select(F.size("words")).distinct()
+    positions = _text_seeds(
+        docs.select("doc_id", words(F.col("text")).alias("words")), sorted(n for (n,) in lengths.collect())
+    )
+    seeds = stored(_item_seeds(items), "benchmark-seeds")
+    row_bytes = F.lit(64) + 16 * len(NEAR) + F.octet_length(F.array_join("near", ""))
+    blocks = -(-(seeds.agg(F.sum(row_bytes)).first()[0] or 0) // BROADCAST_BYTES) or 1
     found = None
     for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
-        seeds = _seeds(part, "item_id").select(
-            "seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words")
-        )
+        part = seeds.filter(F.pmod(F.xxhash64("seed", "item_id", "near"), F.lit(blocks)) == block)
         hits = (
-            positions.join(F.broadcast(seeds), "seed")
+            positions.join(F.broadcast(part), "seed")
             # The generator keeps this check out of the join, which every position passes.
-            .select(
-                "doc_id",
-                "item_id",
-                "at",
-                F.size("item_words").alias("n_words"),
-                F.explode(F.array(_best_window(_same_words()))).alias("equal_words"),
-            )
+            .select("doc_id", "item_id", "at", "n_words", F.explode(F.array(_best_window(_same_words()))).alias("equal_words"))
             .filter(F.col("equal_words") >= F.least(F.lit(WINDOW - SUBSTITUTIONS), "n_words"))
         )
         found = hits if found is None else found.unionByName(hits)

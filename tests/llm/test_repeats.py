@@ -136,19 +136,59 @@ def test_leaks_with_replaced_words(spark):
     docs = [*docs, docs[0]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, words string")
     benchmark = spark.createDataFrame([(i, t, "x") for i, t in items], "item_id long, text string, seed string")
-    expected = {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (10, 1), (12, 0), (13, 1), (None, 0)}
-    for seeds in (decontamination.BROADCAST_SEEDS, 40):
-        before, decontamination.BROADCAST_SEEDS = decontamination.BROADCAST_SEEDS, seeds
+    expected = {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (10, 1), (12, 0), (13, 1), (None, 0)}
+    for most in (decontamination.BROADCAST_BYTES, 20_000):
+        before, decontamination.BROADCAST_BYTES = decontamination.BROADCAST_BYTES, most
         try:
             found = decontamination.find_leaks(docs, benchmark).collect()
         finally:
-            decontamination.BROADCAST_SEEDS = before
+            decontamination.BROADCAST_BYTES = before
         assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
     left = decontamination.drop_leaks(docs, benchmark)
-    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {5, 11, 14, 15, 16, 17}
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {11, 14, 15, 16, 17}
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def most_equal(text, item):
+    """The most equal words in line in any window, by trying every way to lay the item on the text."""
+    best = 0
+    for shift in range(-len(item) + 1, len(text)):
+        same = [0 <= i + shift < len(text) and text[i + shift] == w for i, w in enumerate(item)]
+        best = max(best, *(sum(same[i : i + decontamination.WINDOW]) for i in range(len(same))))
+    return best
+
+
+def test_leaks_are_those_of_brute_force(spark):
+    chance = random.Random(12)
+    items = [chance.choices("abcdefghijklmnopqrst", k=n) for n in (1, 2, 4, 7, 8, 10, 12, 13, 14, 20, 30)]
+    docs = [[]]
+    for item in items * 12:
+        swapped = [chance.choice("uvw") if chance.random() < 0.15 else w for w in item]
+        docs.append(chance.choices("uvwxyz", k=chance.randint(0, 9)) + swapped + chance.choices("uvwxyz", k=chance.randint(0, 9)))
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id int, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string"),
+    )
+    needed = decontamination.WINDOW - decontamination.SUBSTITUTIONS
+    expected = {
+        (d, i): n
+        for d, text in enumerate(docs)
+        for i, item in enumerate(items)
+        if (n := most_equal(text, item)) >= (min(needed, len(item)))
+    }
+    assert {(r.doc_id, r.item_id): r.equal_words for r in found.collect()} == expected
+
+
+def test_leaks_of_a_very_long_item(spark):
+    chance = random.Random(9)
+    item = sentence(chance, 50_000)
+    docs = [(1, " ".join(item.split()[30_000:30_040])), (2, sentence(chance, 500))]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(1, item)], "item_id int, text string")
+    )
+    assert [(r.doc_id, r.item_id, r.equal_words) for r in found.collect()] == [(1, 1, 13)]
+
+
 def test_leak_search_runs_no_python(spark, small_dir):
     docs, benchmark = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     plan = decontamination.find_leaks(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
