@@ -14,18 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnpulse.llm.hashing import mix
-from learnpulse.llm.storage import sampled
 
 #: Weights of features, shared by hash. Feature 0 says nothing.
 BUCKETS = 1 << 18
 NGRAMS = (2, 3, 4)
-#: Labelled documents that the field is fitted on, and characters read of each.
-SAMPLE_DOCUMENTS = 4000
-SAMPLE_CHARS = 1000
+#: Labelled documents of each language that the field is fitted on. Of a long text it
+#: takes passages from beginning to end, so many and of so many characters.
+SAMPLE_DOCUMENTS = 1000
+PASSAGES, PASSAGE_CHARS = 8, 125
 #: Words labelled at once; each window also reads this many words on either side.
 WINDOW, MARGIN = 96, 16
 #: Distinct words whose scores one worker remembers, and words handled as one array.
@@ -223,21 +223,36 @@ def _label(shared):
     return label
 
 
+def _passages(text: Column) -> Column:
+    """The whole of a short text, evenly spread passages of a long one."""
+    last = F.length(text) - PASSAGE_CHARS
+    starts = [F.floor(last * k / (PASSAGES - 1)).cast("int") + 1 for k in range(PASSAGES)]
+    spread = F.concat_ws("\n", *(F.substr(text, start, F.lit(PASSAGE_CHARS)) for start in starts))
+    return F.when(last < PASSAGE_CHARS * (PASSAGES - 1), text).otherwise(spread)
+
+
+def labelled_sample(docs: DataFrame) -> list[tuple[str, str]]:
+    """``text, lang`` of about ``SAMPLE_DOCUMENTS`` documents of each language, all of a rarer one."""
+    totals = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(0)), 11) * F.lit(2.0**-53)
+    chosen = docs.join(F.broadcast(totals), "lang").filter(place * F.col("total") < SAMPLE_DOCUMENTS)
+    rows = chosen.select("doc_id", _passages(F.col("text")).alias("text"), "lang").collect()
+    return [(text, lang) for _, text, lang in sorted(map(tuple, rows))]
+
+
 def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` of every document.
 
     Documents whose id's CRC-32 is a multiple of ``folds`` are held out. The
-    field is fitted on a sample of about ``SAMPLE_DOCUMENTS`` others with a ``lang``,
-    and predicts from the whole text alone. ``score`` is the share of the text
+    field is fitted on about ``SAMPLE_DOCUMENTS`` others of each ``lang``, and
+    predicts from the whole text alone. ``score`` is the share of the text
     in the language. A text that is null or has no letter is ``und`` with score
     0; so is every text if no document has a language.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labelled = docs.filter(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    excerpts = labelled.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
-    sample = sorted(map(tuple, sampled(excerpts, SAMPLE_DOCUMENTS).collect()))
-    field = fit([(text, lang) for _, text, lang in sample])
+    field = fit(labelled_sample(labelled.filter("doc_id is not null")))
     shared = docs.sparkSession.sparkContext.broadcast(field)
     id_type = rows.schema["doc_id"].dataType.simpleString()
     predicted = rows.mapInArrow(_label(shared), f"doc_id {id_type}, lang_pred string, score double")

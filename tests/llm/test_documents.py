@@ -182,6 +182,16 @@ def test_languages_without_labels_are_undetermined(spark, odd):
     assert {r.lang_pred for r in language_id.identify_languages(unlabelled).collect()} == {"und"}
 
 
+def test_language_sample_reads_whole_texts_and_rare_languages(spark):
+    # Made-up texts: long ones that change after a notice, and one document in a rare language.
+    long = [(i, "notice " * 200 + "body " * 2000 + "end", "a") for i in range(3000)]
+    docs = spark.createDataFrame([*long, (9999, "rare words", "b"), (9998, "", "b")], "doc_id long, text string, lang string")
+    sample = language_id.labelled_sample(docs)
+    assert ("rare words", "b") in sample and 800 < len(sample) < 1200
+    text = next(t for t, lang in sample if lang == "a")
+    assert len(text) < 1100 and text.endswith("end") and text.count("body") > 3 * text.count("notice")
+
+
 def test_quality_keeps_good_documents(spark, odd_dir):
     docs, labels = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("documents", "labels"))
     rows = quality.resample(docs, labels).join(labels, "doc_id").collect()
