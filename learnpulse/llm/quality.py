@@ -21,8 +21,8 @@ from learnpulse.llm.storage import sampled, stored, without_documents
 
 #: Size of both models.
 BUCKETS = 1 << 16
-#: Good documents that are looked at, half for the model and half for the number to keep.
-GOOD_SAMPLE = 20_000
+#: Most good documents that the model is fitted on; at least half of all are left to judge it.
+GOOD_SAMPLE = 10_000
 #: Share of good documents whose weight must lie above the worst that is kept.
 GOOD_KEPT = 0.999
 #: Rows from which the last step of a selection takes its limit.
@@ -113,22 +113,21 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
     """``doc_id, log_weight, draw, kept`` of every document.
 
-    ``labels`` (``doc_id, quality``) names good documents by quality 1. About
-    ``GOOD_SAMPLE`` of them are looked at; the raw model counts all documents.
-    The ``k`` highest draws are kept. By default ``k`` is the number of
-    documents that weigh at least as much as all but the lowest few of the good
-    ones (``GOOD_KEPT``), so what resembles good text stays.
+    ``labels`` (``doc_id, quality``) names good documents by quality 1. The good
+    model is fitted on about ``GOOD_SAMPLE`` of them; the raw model counts all
+    documents. The ``k`` highest draws are kept. By default ``k`` is the number
+    of documents that weigh at least as much as all but the lowest few
+    (``GOOD_KEPT``) of all good ones not used to fit, so what resembles good
+    text stays.
 
     A text without words, or null, weighs nothing either way (0). Repeated rows
     draw alike and stay or go together. Without good documents all are kept.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    good = stored(
-        sampled(labels.filter("quality = 1").select("doc_id").distinct(), GOOD_SAMPLE, seed), "good-documents"
-    )
-    fit = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(2)) == 0
-    marked = rows.join(F.broadcast(good.filter(fit).withColumn("good", F.lit(True))), "doc_id", "left")
+    good = stored(labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct(), "good-documents")
+    fitted = stored(sampled(good, min(GOOD_SAMPLE, (good.count() + 1) // 2), seed), "fitted-documents")
+    marked = rows.join(F.broadcast(fitted.withColumn("good", F.lit(True))), "doc_id", "left")
     model = np.zeros((2, BUCKETS))
     counts = marked.select("text", F.coalesce("good", F.lit(False)).alias("good")).mapInArrow(
         _count, "bucket long, raw long, target long"
@@ -146,12 +145,11 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
         "weighed-documents",
     )
     if k is None:
-        lowest = (
-            weighed.join(F.broadcast(good.filter(~fit)), "doc_id")
-            .agg(F.percentile("log_weight", F.lit(1 - GOOD_KEPT)))
-            .first()[0]
-        )
-        k = weighed.filter(F.col("log_weight") >= (float("-inf") if lowest is None else lowest)).count()
+        others = good.join(F.broadcast(fitted), "doc_id", "left_anti")
+        judged = stored(weighed.join(others, "doc_id").select("log_weight"), "judged-documents")
+        n = judged.count()
+        lowest = kth_largest(judged, "log_weight", n - int((n - 1) * (1 - GOOD_KEPT))) if n else float("-inf")
+        k = weighed.filter(F.col("log_weight") >= lowest).count()
     limit = kth_largest(weighed, "draw", k) if k and not weighed.isEmpty() else float("inf")
     return weighed.withColumn("kept", F.col("draw") >= limit)
 

@@ -44,6 +44,6 @@ def sampled(rows: DataFrame, n: int, seed: int = 0) -> DataFrame:
 
     Each task picks its own rows, so what is collected does not grow with the table.
     """
-    share = n / max(rows.count(), n)
+    share = n / max(rows.count(), n, 1)
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) * F.lit(2.0**-53)
     return rows.filter(F.col("doc_id").isNotNull() & (place < share))
