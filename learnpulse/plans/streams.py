@@ -31,6 +31,7 @@ from learnpulse.streaming import jobs
 FILES_PER_BATCH = 16
 ARCHIVE_GROUP = "raw_archive_group"
 ACTIVITY_GROUP = "learner_activity_group"
+STUCK_GROUP = "stuck_learners_group"
 PREVIEW_ROWS = 10
 
 
@@ -149,6 +150,14 @@ def learner_activity_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace
     return ChangeTable(spark, root, "learners", ["userid"]).read().select(*jobs.LEARNER_COLUMNS)
 
 
+def stuck_learners_stream(spark: SparkSession, data_dir: str, pace: jobs.Pace = jobs.Pace()) -> DataFrame:
+    """Learners with five or more wrong answers in a row at a knowledge point."""
+    root = run_folder(spark, "stuck_learners_stream")
+    writer = jobs.StuckLearnersWriter(spark, root, _positions(spark, data_dir, root, STUCK_GROUP))
+    jobs.run_until_caught_up([jobs.start_batches(_stream(spark, data_dir, "qz_records"), writer, root, "stuck", pace)])
+    return jobs.read_stuck_learners(spark, root)
+
+
 def raw_log_archive(
     spark: SparkSession,
     data_dir: str,

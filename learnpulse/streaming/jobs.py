@@ -197,6 +197,58 @@ def read_quiz_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- stuck learners
+
+ANSWER_ORDER = ["createtime", "partition", "offset"]
+STUCK_COLUMNS = [*KEY, "wrong_answers", "questions", "stuck_since"]
+
+
+class StuckLearnersWriter:
+    """``foreachBatch`` sink: learners with ``n`` or more wrong answers in a row at a knowledge point.
+
+    A key keeps the place of its last right answer, and its wrong answers one row
+    each. A late answer takes its place by time, so a late right one can end a
+    streak; the key's row then says 0 wrong answers and is not read any more.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, positions: ReadPositions, n: int = 5):
+        self.root, self.positions, self.n = root, positions, n
+        self.wrong = ChangeTable(spark, root, "wrong_answers", [*KEY, *ANSWER_ORDER, "questionid"])
+        self.right = ChangeTable(spark, root, "last_right_answers", KEY)
+        self.stuck = ChangeTable(spark, root, "stuck_learners", KEY)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = self.positions.new_records(batch, batch_id).persist()
+        try:
+            write_folder(quiz.quiz_rejects(records, dedup=False), f"{self.root}/stuck_quarantine/batch={batch_id}")
+            answers, right = quiz.quiz_answers(records, dedup=False), F.col("istrue") == "1"
+            self.wrong.write(answers.where(~right).select(*self.wrong.keys), batch_id)
+            place = F.struct(*ANSWER_ORDER)
+            last = answers.groupBy(*KEY).agg(F.max(F.when(right, place)).alias("last"))
+            before = self.right.read(before=batch_id)
+            if before is not None:
+                last = last.join(before.withColumnRenamed("last", "earlier"), KEY, "left").select(
+                    *KEY, F.greatest("last", "earlier").alias("last")
+                )
+            self.right.write(last, batch_id)
+            last = self.right.written(batch_id)
+            since = self.wrong.read(before=batch_id + 1).join(last, KEY).where(F.col("last").isNull() | (place > F.col("last")))
+            streaks = since.groupBy(*KEY).agg(
+                F.count(F.lit(1)).alias("wrong_answers"),
+                F.count_distinct("questionid").alias("questions"),
+                F.min("createtime").alias("stuck_since"),
+            )
+            rows = last.select(*KEY).join(streaks.where(F.col("wrong_answers") >= self.n), KEY, "left")
+            self.stuck.write(rows.fillna(0, ["wrong_answers", "questions"]).select(*STUCK_COLUMNS), batch_id)
+            self.positions.save(records, batch_id)
+        finally:
+            records.unpersist()
+
+
+def read_stuck_learners(spark: SparkSession, root: str) -> DataFrame:
+    return ChangeTable(spark, root, "stuck_learners", KEY).read().where("wrong_answers > 0").select(*STUCK_COLUMNS)
+
+
 # ---------------------------------------------------------------- page fan-out
 
 

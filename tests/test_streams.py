@@ -5,6 +5,7 @@ The landed records are made up for the tests, with deliberately malformed ones.
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +187,30 @@ def test_preview_prints_the_first_values(spark, tmp_path, capsys):
     topic.land(["b", "a", "c"], start=4)
     jobs.run_until_caught_up([jobs.start_preview(read_landed_stream(spark, topic.path), str(tmp_path / "run"), 2, FAST)])
     assert capsys.readouterr().out.splitlines() == ["Batch 0", "0:4 b", "0:5 a"]
+
+
+def test_stuck_learners_follow_late_answers_across_restarts(spark, tmp_path):
+    topic, root, chance = Landing(spark, tmp_path, "qz_log"), str(tmp_path / "run"), random.Random(2)
+    line = lambda: (chance.randrange(4), 1, chance.randrange(2), f"q{chance.randrange(4)}", int(chance.random() < 0.12), f"2026-{chance.randrange(10, 40)}")
+    answers, stuck = {}, set()
+    for start in (0, 50, 100):
+        new = [line() for _ in range(50)]
+        topic.land(["\t".join(map(str, a)) for a in new] + [None, "bad"], start=start)
+        for i, (user, course, point, question, right, time) in enumerate(new):
+            answers.setdefault((user, course, point), {})[start + i] = (time, start + i, question, right)
+        # The last two records of a landing share their offsets with the next one's first and keep them.
+        for key in answers:
+            if start:
+                for offset in (start, start + 1):
+                    answers[key].pop(offset, None)
+        topic.run(jobs.StuckLearnersWriter(spark, root, jobs.ReadPositions(spark, root, "g")), root)
+        expected = set()
+        for key, own in answers.items():
+            streak = []
+            for time, _, question, right in sorted(own.values()):
+                streak = [] if right else [*streak, (time, question)]
+            if len(streak) >= 5:
+                expected.add((*key, len(streak), len({q for _, q in streak}), streak[0][0]))
+        assert set(map(tuple, jobs.read_stuck_learners(spark, root).collect())) == expected
+        stuck |= {e[:3] for e in expected}
+    assert stuck - {e[:3] for e in expected}  # some are stuck no longer
