@@ -16,6 +16,8 @@ MASKS = ("11010111", "11110011")
 SPAN = len(MASKS[0])
 #: Places from the first to the last word of any window that holds a seed, counted from the seed's first word.
 NEAR = range(SPAN - WINDOW, WINDOW)
+#: Word positions of a text that are looked up together. Each find carries the words of its part only.
+PART = 64
 #: Memory for the benchmark seeds that are sent to all executors at once.
 BROADCAST_BYTES = 100_000_000
 
@@ -49,11 +51,30 @@ def _item_seeds(items: DataFrame) -> DataFrame:
     return placed.select("item_id", n.alias("n_words"), near.alias("near"), F.explode(seeds).alias("seed"))
 
 
+def _parts(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, skip, words``: ``PART`` positions of a text each, with the words that windows around them need.
+
+    ``start`` is the place of the first of ``words`` in the text; the positions
+    begin ``skip`` words later.
+    """
+    n = F.size("words")
+
+    def part(at: Column) -> Column:
+        start = F.greatest(at + NEAR.start, F.lit(0))
+        end = F.least(at + PART + NEAR.stop, n)
+        return F.struct(start.alias("start"), (at - start).alias("skip"), F.slice("words", start + 1, end - start).alias("words"))
+
+    places = F.sequence(F.lit(0), n - 1, F.lit(PART))
+    return docs.filter(n > 0).select("doc_id", F.inline(F.transform(places, part)))
+
+
 def _text_seeds(docs: DataFrame, short: list[int]) -> DataFrame:
-    """``doc_id, words, at, seed`` for each mask, and each of the ``short`` lengths, at each word."""
-    placed = docs.filter(F.size("words") > 0).select(
-        "doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at")
-    )
+    """``doc_id, start, words, at, seed`` for each mask, and each of the ``short`` lengths, at each word.
+
+    ``words`` are those around ``at`` and begin at ``start``, from where ``at`` counts.
+    """
+    last = F.least(F.col("skip") + PART, F.size("words")) - 1
+    placed = _parts(docs).select("doc_id", "start", "words", F.explode(F.sequence("skip", last)).alias("at"))
     return placed.select("*", F.explode(F.array(*_mask_hashes(), *map(_run_hash, short))).alias("seed"))
 
 
@@ -90,7 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Every word position of every document is looked up in the benchmark's seeds
     where it is read. A seed carries the words around it, so its size does not
     depend on the item's. Seeds that need more than ``BROADCAST_BYTES`` are taken
-    in blocks, each with a pass over the documents.
+    in blocks, one after the other, each with a pass over the documents.
     """
     items = stored(
         benchmark.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0).distinct(),
@@ -109,14 +130,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = (
             positions.join(F.broadcast(part), "seed")
             # The generator keeps this check out of the join, which every position passes.
-            .select("doc_id", "item_id", "at", "n_words", F.explode(F.array(_best_window(_same_words()))).alias("equal_words"))
+            .select("doc_id", "item_id", (F.col("start") + F.col("at")).alias("at_word"), "n_words", F.explode(F.array(_best_window(_same_words()))).alias("equal_words"))
             .filter(F.col("equal_words") >= F.least(F.lit(WINDOW - SUBSTITUTIONS), "n_words"))
         )
+        if blocks > 1:
+            hits = stored(hits, "benchmark-hits")
         found = hits if found is None else found.unionByName(hits)
     return (
         found.groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("equal_words", (-F.col("at")).alias("at"))).alias("best"))
-        .select("doc_id", "item_id", "best.equal_words", (-F.col("best.at")).alias("at_word"))
+        .agg(F.max(F.struct("equal_words", (-F.col("at_word")).alias("before"))).alias("best"))
+        .select("doc_id", "item_id", "best.equal_words", (-F.col("best.before")).alias("at_word"))
     )
 
 

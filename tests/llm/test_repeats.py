@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from learnpulse.llm import decontamination, near_dedup, substring_dedup
 from learnpulse.llm.components import components
@@ -189,6 +190,18 @@ def test_leaks_of_a_very_long_item(spark):
     assert [(r.doc_id, r.item_id, r.equal_words) for r in found.collect()] == [(1, 1, 13)]
 
 
+def test_leaks_of_a_long_text_carry_only_the_words_around_them(spark):
+    """A passage is found wherever it stands, also across the parts of a text."""
+    item = [f"w{i}" for i in range(13)]
+    docs = [(n, " ".join(["x"] * n + item + ["y"] * 300)) for n in range(45, 135)]
+    texts = spark.createDataFrame(docs, "doc_id int, text string")
+    found = decontamination.find_leaks(texts, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(n, 1, 13, n) for n, _ in docs]
+    places = decontamination._text_seeds(texts.select("doc_id", decontamination.words(F.col("text")).alias("words")), [])
+    most, rows = places.selectExpr("max(size(words))", "count(*)").first()
+    assert most < 100 and rows == sum(2 * (n + 313) for n, _ in docs)
+
+
 def test_leak_search_runs_no_python(spark, small_dir):
     docs, benchmark = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     plan = decontamination.find_leaks(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
