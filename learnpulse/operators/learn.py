@@ -35,11 +35,11 @@ LEARN_TYPES = {
 LEARN_FIELDS = list(LEARN_TYPES)
 
 
-def _typed(records: DataFrame) -> DataFrame:
-    """Each record with ``is_object`` and the twelve typed fields, parsing its value once."""
+def _typed(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
+    """The columns to ``keep`` of each record with ``is_object`` and the twelve typed fields, parsing its value once."""
     # Absent keys and JSON null are both NULL. Text that is no JSON string is NULL too.
     parsed = records.select(
-        *RECORD_ID,
+        *keep,
         F.when(is_json_object("value"), F.from_json("value", text_fields_schema(LEARN_FIELDS))).alias("j"),
         F.schema_of_variant(
             F.try_variant_get(F.try_parse_json("value"), "$.sourceType", "variant")
@@ -52,7 +52,7 @@ def _typed(records: DataFrame) -> DataFrame:
     ]
     # The generator keeps the optimizer from copying the parse into later filters.
     row = F.struct(j.isNotNull().alias("is_object"), *typed)
-    return parsed.select(*RECORD_ID, F.inline(F.array(row)))
+    return parsed.select(*keep, F.inline(F.array(row)))
 
 
 def _reason() -> Column:
@@ -80,6 +80,11 @@ def learn_rejects(records: DataFrame) -> DataFrame:
     return rejected(records).select("partition", "offset", "reason")
 
 
+def judged_plays(records: DataFrame) -> DataFrame:
+    """Every record with its ``timestamp``, its typed fields and the ``reason`` of ``rejected``; copies stay."""
+    return _typed(records, [*RECORD_ID, "timestamp"]).withColumn("reason", _reason())
+
+
 def usable_plays(records: DataFrame, fields: Sequence[str] = ("userId", "videoId", "ps", "pe")) -> DataFrame:
     """The chosen fields of records that ``learn_rejects`` does not reject, each record once."""
     return distinct_records(_typed(records).where(_reason().isNull()).select(*RECORD_ID, *fields))

@@ -77,6 +77,13 @@ def page_events(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS, dedup:
     return distinct_records(parsed) if dedup else parsed
 
 
+def view_learners(records: DataFrame) -> DataFrame:
+    """Every record with its ``timestamp`` and the ``userid`` of its view, NULL if it has none; copies stay."""
+    keep = [*RECORD_ID, "timestamp"]
+    userid = F.when(F.col("_object"), strict_int("uid")).alias("userid")
+    return _parsed(records.select(*keep, "value"), ["uid"]).select(*keep, userid)
+
+
 def funnel_rows(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Page views with integer ``last_page_id, page_id, next_page_id``, each record once."""
     parsed = _parsed(records.select(*RECORD_ID, "value"), PAGE_IDS)

@@ -63,14 +63,15 @@ def typed_ids(parsed: DataFrame) -> DataFrame:
     return parsed.where(_valid_ids()).select(*_typed_ids(), *rest)
 
 
-def _split(records: DataFrame) -> DataFrame:
-    """Record identity, ``_ok`` (a valid answer) and the typed fields, splitting each line once."""
+def _split(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
+    """The columns to ``keep``, ``_ok`` (a valid answer), ``_reason`` if not, and the typed fields, splitting each line once."""
     once = records.select(
-        *RECORD_ID, F.col("value").isNotNull().alias("_has"), tab_fields("value").alias("_f")
+        *keep, F.col("value").isNotNull().alias("_has"), tab_fields("value").alias("_f")
     )
     f = [F.get(F.col("_f"), i) for i in range(6)]
     typed = once.select(
-        *RECORD_ID,
+        *keep,
+        "_has",
         (F.col("_has") & (F.size("_f") == 6)).alias("_six"),
         strict_int(f[0]).alias("userid"),
         strict_int(f[1]).alias("courseid"),
@@ -80,9 +81,17 @@ def _split(records: DataFrame) -> DataFrame:
         f[5].alias("createtime"),
     )
     ok = F.col("_six") & F.col("userid").isNotNull() & F.col("courseid").isNotNull() & F.col("pointid").isNotNull()
+    ok = F.coalesce(ok, F.lit(False))
+    reason = F.when(~F.col("_has"), F.lit("null_value")).when(~F.col("_six"), F.lit("field_count")).when(~ok, F.lit("bad_id"))
     # The generator keeps the optimizer from copying the split into later filters.
-    row = F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"), *KEY, "questionid", "istrue", "createtime")
-    return typed.select(*RECORD_ID, F.inline(F.array(row)))
+    row = F.struct(ok.alias("_ok"), reason.alias("_reason"), *KEY, "questionid", "istrue", "createtime")
+    return typed.select(*keep, F.inline(F.array(row)))
+
+
+def answer_learners(records: DataFrame) -> DataFrame:
+    """Every record with its ``timestamp`` and its answer's ``userid``, or the ``reason`` of ``quiz_rejects``; copies stay."""
+    keep = [*RECORD_ID, "timestamp"]
+    return _split(records, keep).select(*keep, F.when(F.col("_ok"), F.col("userid")).alias("userid"), F.col("_reason").alias("reason"))
 
 
 ANSWER_FIELDS = (*KEY, "questionid", "istrue", "createtime")

@@ -68,16 +68,32 @@ def signup_activation(
     )
 
 
+SESSION_COUNTS = ("page_views", "answers", "plays")
+
+
 def _sessions(activities: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
-    """Join activities of a key that start within the gap after all earlier ones have ended."""
+    """Join activities of a key that start within the gap after all earlier ones have ended.
+
+    Everything is read off the activities in one order, so a task sorts them and
+    keeps no table of sessions: the last activity of a session knows its start,
+    its end and the counts so far, from which those of earlier sessions are taken.
+    """
     order = Window.partitionBy(*keys).orderBy("start", "end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    limit = F.max("end").over(before) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    opens = F.coalesce(F.col("start") > limit, F.lit(True)).cast("int")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = activities.withColumn("opens", opens).withColumn("session", F.sum("opens").over(so_far))
-    totals = [F.sum(c).alias(c) for c in ("page_views", "answers", "plays")]
-    return numbered.groupBy(*keys, "session").agg(F.min("start").alias("start"), F.max("end").alias("end"), *totals)
+    limit = F.max("end").over(before) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    opens = F.coalesce(F.col("start") > limit, F.lit(True))
+    numbered = activities.withColumn("opens", opens).select(
+        *keys,
+        "start",
+        "end",
+        F.max(F.when(F.col("opens"), F.col("start"))).over(so_far).alias("first"),
+        F.max("end").over(so_far).alias("last"),
+        *[F.sum(c).over(so_far).alias(c) for c in SESSION_COUNTS],
+        F.lead("opens", 1, True).over(order).alias("closes"),
+    )
+    counts = [(F.col(c) - F.lag(c, 1, 0).over(order)).alias(c) for c in SESSION_COUNTS]
+    return numbered.where("closes").select(*keys, F.col("first").alias("start"), F.col("last").alias("end"), *counts)
 
 
 def study_sessions(pages: DataFrame, answers: DataFrame, plays: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -87,25 +103,27 @@ def study_sessions(pages: DataFrame, answers: DataFrame, plays: DataFrame, gap_s
     earlier ones opens a session. A play's time outside the years 1 to 9999 counts
     as the nearest one inside. Activities are first joined within hours, and
     the few results of each hour then across them, so the busiest account is
-    spread over many tasks and sorted as a few rows.
+    spread over many tasks and sorted as a few rows. Copies of a record have the
+    same learner and times, so they are neighbours in that order and need no
+    shuffle of their own.
     """
 
     def kind(users: DataFrame, start, end, name: str) -> DataFrame:
-        counts = [F.lit(int(c == name)).cast("long").alias(c) for c in ("page_views", "answers", "plays")]
-        return users.select("userid", start.alias("start"), end.alias("end"), *counts)
+        counts = [F.lit(int(c == name)).cast("long").alias(c) for c in SESSION_COUNTS]
+        return users.select("userid", start.alias("start"), end.alias("end"), *RECORD_ID, *counts)
 
     stamp = F.col("timestamp")
-    times = lambda records: records.select(*RECORD_ID, "timestamp").distinct()
-    views = page.page_events(pages, ["uid"]).select(*RECORD_ID, strict_int("uid").alias("userid"))
-    views = views.where("userid is not null").join(times(pages), RECORD_ID)
-    quizzes = quiz.quiz_answers(answers, fields=["userid"]).join(times(answers), RECORD_ID)
-    watched = learn.usable_plays(plays, ["userId", "ts", "te"]).withColumnRenamed("userId", "userid")
+    watched = learn.judged_plays(plays).where("reason is null").withColumnRenamed("userId", "userid")
     all_kinds = (
-        kind(views, stamp, stamp, "page_views")
-        .unionByName(kind(quizzes, stamp, stamp, "answers"))
+        kind(page.view_learners(pages).where("userid is not null"), stamp, stamp, "page_views")
+        .unionByName(kind(quiz.answer_learners(answers).where("reason is null"), stamp, stamp, "answers"))
         .unionByName(kind(watched, bounded_time("ts"), bounded_time("te"), "plays"))
     )
-    hourly = _sessions(all_kinds.withColumn("hour", F.date_trunc("hour", "start")), ["userid", "hour"], gap_seconds)
-    return _sessions(hourly.drop("session", "hour"), ["userid"], gap_seconds).select(
-        "userid", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "page_views", "answers", "plays"
+    keys, ties = ["userid", "hour"], [*RECORD_ID, *SESSION_COUNTS]
+    order = Window.partitionBy(*keys).orderBy("start", "end", *ties)
+    row = F.struct("start", "end", *ties)
+    marked = all_kinds.withColumn("hour", F.date_trunc("hour", "start")).withColumn("copy", F.lag(row).over(order).eqNullSafe(row))
+    hourly = _sessions(marked.where("not copy").drop("copy"), keys, gap_seconds)
+    return _sessions(hourly.drop("hour"), ["userid"], gap_seconds).select(
+        "userid", F.col("start").alias("session_start"), F.col("end").alias("session_end"), *SESSION_COUNTS
     )

@@ -102,6 +102,13 @@ def test_sessions_join_activities_across_hours(spark):
     }
 
 
+def test_sessions_need_one_sort_for_each_level(spark):
+    """No task keeps a table of its records or sessions; copies are dropped where records are sorted."""
+    none = records(spark, [])
+    plan = study.study_sessions(none, none, none)._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan and "Join" not in plan
+
+
 def test_broker_cap_covers_all_partitions():
     assert jobs.Pace(3, 100).broker_options(10) == {"maxOffsetsPerTrigger": "3000"}
     assert jobs.Pace(3, None).broker_options(10) == {}
