@@ -5,42 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnpulse.functions.text import strict_int
 from learnpulse.operators import learn, page, quiz
 from learnpulse.sources.tables import RECORD_ID
 
 COUNTS = ("page_views", "answers", "plays", "watched_seconds")
 
 
-def learner_activities(pages: DataFrame, answers: DataFrame, plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per activity, and the records that are none, with a reason. Each record comes once.
+def judged_records(pages: DataFrame, answers: DataFrame, plays: DataFrame) -> DataFrame:
+    """Every record with its ``userid, timestamp`` and counts, or the ``reason`` why it is no activity.
 
-    Activities have ``userid, timestamp`` and one of the counts; ``watched_seconds``
-    is the length of a play in the video.
+    Each record is parsed once; copies stay. An activity has one of the counts;
+    ``watched_seconds`` is the length of a play in the video.
     """
 
-    def counted(rows: DataFrame, user, records: DataFrame, **counts) -> DataFrame:
-        columns = [F.lit(counts.get(c, 0)).cast("long") if isinstance(counts.get(c, 0), int) else counts[c].cast("long") for c in COUNTS]
-        named = [c.alias(name) for c, name in zip(columns, COUNTS, strict=True)]
-        return rows.select(*RECORD_ID, user.alias("userid"), *named).join(records.select(*RECORD_ID, "timestamp"), RECORD_ID)
-
-    views = page.page_events(pages, ["uid"], dedup=False)
-    uid = strict_int("uid")
-    acts = (
-        counted(views.where(uid.isNotNull()), uid, pages, page_views=1)
-        .unionByName(counted(quiz.quiz_answers(answers, dedup=False), F.col("userid"), answers, answers=1))
-        .unionByName(counted(
-            learn.usable_plays(plays, ["userId", "ps", "pe"]), F.col("userId"), plays,
-            plays=1, watched_seconds=F.col("pe").cast("long") - F.col("ps"),
-        ))
-    )
-    no_learner = pages.join(views.where(uid.isNotNull()), RECORD_ID, "left_anti")
-    rejects = (
-        no_learner.select(*RECORD_ID, F.lit("no_learner").alias("reason"))
-        .unionByName(quiz.quiz_rejects(answers, dedup=False).select(*RECORD_ID, "reason"))
-        .unionByName(learn.rejected(plays).select(*RECORD_ID, "reason"))
+    def counted(rows: DataFrame, **counts) -> DataFrame:
+        columns = [counts.get(name, F.lit(0)).cast("long").alias(name) for name in COUNTS]
+        return rows.select(*RECORD_ID, "timestamp", "userid", "reason", *columns)
+
+    views = page.view_learners(pages).withColumn("reason", F.when(F.col("userid").isNull(), F.lit("no_learner")))
+    watched = F.col("pe").cast("long") - F.col("ps")
+    return (
+        counted(views, page_views=F.lit(1))
+        .unionByName(counted(quiz.answer_learners(answers), answers=F.lit(1)))
+        .unionByName(counted(learn.judged_plays(plays).withColumnRenamed("userId", "userid"), plays=F.lit(1), watched_seconds=watched))
     )
-    return acts, rejects
 
 
 def per_learner_and_day(activities: DataFrame) -> DataFrame:

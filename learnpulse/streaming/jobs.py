@@ -343,9 +343,10 @@ class LearnerTableWriter:
         records = self.positions.new_records(batch, batch_id).persist()
         try:
             of = {kind: records.where(F.col("topic") == topic) for kind, topic in self.topics.items()}
-            acts, rejects = activity.learner_activities(of["page"], of["quiz"], of["learn"])
+            judged = activity.judged_records(of["page"], of["quiz"], of["learn"]).persist()
+            rejects = judged.where("reason is not null").select(*RECORD_ID, "reason")
             write_folder(rejects, f"{self.root}/activity_quarantine/batch={batch_id}")
-            daily = activity.per_learner_and_day(acts).persist()
+            daily = activity.per_learner_and_day(judged.where("reason is null")).persist()
             known, fresh = self.days.read(before=batch_id), daily.select("userid", "day")
             self.days.write(fresh if known is None else fresh.join(known, ["userid", "day"], "left_anti"), batch_id)
             new_days = self.days.written(batch_id).groupBy("userid").agg(F.count(F.lit(1)).alias("active_days"))
@@ -357,6 +358,7 @@ class LearnerTableWriter:
             self.learners.write(activity.add_up(totals).select(*LEARNER_COLUMNS), batch_id)
             self.positions.save(records, batch_id)
             daily.unpersist()
+            judged.unpersist()
         finally:
             records.unpersist()
 

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from learnpulse.operators import geo, offsets, page, quiz, study
+from learnpulse.operators import activity, geo, offsets, page, quiz, study
 from learnpulse.plans import streams
 from learnpulse.sinks.tables import ChangeTable, ServingTable
 from learnpulse.sources.tables import RECORD_SCHEMA, distinct_records, read_records
@@ -159,6 +159,12 @@ def test_learner_activity_by_hand(spark, tmp_path):
     }
 
 
+def test_activities_are_judged_without_a_shuffle(spark):
+    none = spark.createDataFrame([], RECORD_SCHEMA)
+    plan = activity.judged_records(none, none, none)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_learner_activity_equals_sessions(spark, odd_dir):
     """The sessions of each learner hold the same activities."""
     rows = streams.learner_activity_stream(spark, odd_dir)
