@@ -8,7 +8,8 @@ also keeps learners comparable who answered different questions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.operators import quiz
@@ -18,6 +19,10 @@ from learnpulse.sinks.tables import write_folder
 QUESTION = ["courseid", "pointid", "questionid"]
 #: The fit ends when the gradient is no longer than this. No value is then further from the maximum.
 TOLERANCE = 0.005
+#: Up to so many questions, about 50 MB of values, are sent to all executors at once; more are joined by a shuffle.
+BROADCAST_QUESTIONS = 1_000_000
+#: Links that one task goes through in a pass.
+PART_LINKS = 500_000
 
 
 def first_answers(records: DataFrame) -> DataFrame:
@@ -31,29 +36,18 @@ def first_answers(records: DataFrame) -> DataFrame:
     return answers.select("userid", *QUESTION, "first.right", "first.topic", "first.partition", "first.offset")
 
 
-def _per_node(links: DataFrame, **sums: Column) -> DataFrame:
-    """Sums over the links of every learner and every question."""
-    both = links.withColumn("node", F.explode(F.array("learner", "question")))
-    return both.groupBy("node").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+def fit(links: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
+    """Learners (``learner, questions, value``) and questions (``question, value``) of ``links`` (``learner, question, right``).
 
+    The value of a question is its easiness, so that each link's chance depends on
+    the sum of its two values. ``questions`` counts a learner's links.
 
-def _with_values(links: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    """``links`` with ``total``, the sum of a value of its learner and of its question."""
-    of = lambda end: nodes.select(F.col("node").alias(end), F.col(value).alias(f"of_{end}"))
-    joined = links.join(of("learner"), "learner").join(of("question"), "question")
-    return joined.withColumn("total", F.col("of_learner") + F.col("of_question")).drop("of_learner", "of_question")
-
-
-def fit(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """``node, value`` for the learners and questions of ``links`` (``learner, question, right``).
-
-    Both are texts that differ from each other. The value of a question is its
-    easiness, so that each link's chance depends on the sum of its two values.
-
-    Newton's method, whose steps come from conjugate gradients: every pass joins
-    the links with the current values and sums over each node, so no task or
-    driver holds all of them. As the squares bend the target by at least 1
-    everywhere, the length of the gradient bounds the distance from the maximum.
+    Newton's method. Learners do not meet each other, so each step of a learner
+    follows from its own links, and conjugate gradients find those of the questions
+    alone. The links are dealt by learner once and stay on the executors' disks: a
+    pass brings them the values of the questions and takes sums for each question
+    back. As the squares bend the target by at least 1 everywhere, the length of
+    the gradient bounds the distance from the maximum.
     """
     spark = links.sparkSession
     folder = run_folder(spark, "abilities")
@@ -66,40 +60,72 @@ def fit(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(f"{folder}/{tables}")
 
     links = stored(links)
-    nodes = stored(_per_node(links, x=F.lit(0.0)))
-    best, step = None, None
+    names = stored(links.select("question").distinct().withColumn("q", F.monotonically_increasing_id()))
+    few = names.count() <= BROADCAST_QUESTIONS
+    known = lambda questions: F.broadcast(questions) if few else questions
+    own = Window.partitionBy("learner")
+    # Each part gives back one row per question and pass, so there are no more parts than the links need.
+    parts = max(spark.sparkContext.defaultParallelism, links.count() // PART_LINKS)
+    dealt = (
+        links.join(known(names), "question")
+        .select("learner", "q", "right", F.lit(0.0).alias("a"), F.lit(0.0).alias("a_step"))
+        .repartition(parts, "learner")
+        .sortWithinPartitions("learner")
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    easiness = names.select("q", F.lit(0.0).alias("e"), F.lit(0.0).alias("e_step"))
+    best, part = None, 1.0
     while True:
-        chance = 1 / (1 + F.exp(-F.col("total")))
-        met = _with_values(links, nodes, "x").select(
-            "learner",
-            "question",
-            (chance * (1 - chance)).alias("bend"),
-            (F.col("right").cast("double") - chance).alias("miss"),
-            F.log1p(F.exp(F.when(F.col("right"), -F.col("total")).otherwise(F.col("total")))).alias("loss"),
-        )
-        met = stored(met)
-        sums = _per_node(met, miss=F.col("miss"), bend=F.col("bend"), loss=F.col("loss") / 2)
-        state = stored(
-            nodes.join(sums, "node").select(
-                "node", "x", "loss", (F.col("miss") - F.col("x")).alias("rest"), (1 + F.col("bend")).alias("scale")
+        # The links at the point to try, with the sums of their learner.
+        at = easiness.select("q", (F.col("e") + part * F.col("e_step")).alias("e"))
+        moved = dealt.select("learner", "q", "right", (F.col("a") + part * F.col("a_step")).alias("a"))
+
+        def met(questions: DataFrame) -> DataFrame:
+            total = F.col("a") + F.col("e")
+            chance = 1 / (1 + F.exp(-total))
+            rows = moved.join(known(questions), "q").withColumns(
+                {"total": total, "bend": chance * (1 - chance), "miss": F.col("right").cast("double") - chance}
+            )
+            return rows.withColumns(
+                {
+                    "a_scale": 1 + F.sum("bend").over(own),
+                    "a_rest": F.sum("miss").over(own) - F.col("a"),
+                    "share": 1 / F.count(F.lit(1)).over(own),
+                }
             )
+
+        loss = F.log1p(F.exp(F.when(F.col("right"), -F.col("total")).otherwise(F.col("total"))))
+        sums = met(at).groupBy("q").agg(
+            F.first("e").alias("e"),
+            (F.sum("miss") - F.first("e")).alias("e_rest"),
+            (1 + F.sum("bend")).alias("e_scale"),
+            F.sum(F.col("bend") * F.col("a_rest") / F.col("a_scale")).alias("taken"),
+            F.sum(F.col("bend") ** 2 / F.col("a_scale")).alias("tied"),
+            (F.sum(loss + F.col("share") * F.col("a") ** 2 / 2) + F.first("e") ** 2 / 2).alias("loss"),
+            F.sum(F.col("share") * F.col("a_rest") ** 2).alias("a_square"),
         )
-        loss, square = state.agg(F.sum(F.col("loss") + F.col("x") ** 2 / 2), F.sum(F.col("rest") ** 2)).first()
-        if best is not None and loss > best + 1e-9 * abs(best):
-            step = step.withColumn("move", F.col("move") / 2)
-            nodes = stored(step.select("node", (F.col("x") + F.col("move")).alias("x")))
+        state = stored(sums)
+        now, square = state.agg(F.sum("loss"), F.sum(F.col("a_square") + F.col("e_rest") ** 2)).first()
+        if best is not None and now > best + 1e-9 * abs(best):
+            part /= 2
             continue
         if square is None or square <= tolerance**2:
-            return state.select("node", F.col("x").alias("value"))
-        best = loss
+            learners = stored(moved.groupBy("learner").agg(F.count(F.lit(1)).alias("questions"), F.first("a").alias("value")))
+            dealt.unpersist()
+            return learners, names.join(state, "q").select("question", F.col("e").alias("value"))
+        best = now
         # The closer to the maximum, the more exact the step.
         enough = square * min(0.1, square**0.5) ** 2
-        cg = state.withColumns({"move": F.lit(0.0), "way": F.col("rest") / F.col("scale")})
+        scale = F.col("e_scale") - F.col("tied")
+        rest = F.col("e_rest") - F.col("taken")
+        cg = state.select("q", "e", "e_scale", scale.alias("scale"), rest.alias("rest"), F.lit(0.0).alias("move"), (rest / scale).alias("way"))
         while True:
-            pushed = _per_node(_with_values(met, cg, "way"), push=F.col("bend") * F.col("total"))
-            cg = stored(cg.join(pushed, "node").withColumn("push", F.col("push") + F.col("way")))
+            pull = F.sum(F.col("bend") * F.col("way")).over(own) / F.col("a_scale")
+            pulled = met(cg.select("q", "e", "way")).withColumn("pull", pull).groupBy("q").agg(F.sum(F.col("bend") * F.col("pull")).alias("pulled"))
+            push = F.col("e_scale") * F.col("way") - F.col("pulled")
+            cg = stored(cg.join(pulled, "q").withColumn("push", push).drop("pulled"))
             old, along = cg.agg(F.sum(F.col("rest") ** 2 / F.col("scale")), F.sum(F.col("way") * F.col("push"))).first()
-            size = old / along
+            size = old / along if along else 0.0
             cg = cg.withColumns(
                 {"move": F.col("move") + size * F.col("way"), "rest": F.col("rest") - size * F.col("push")}
             )
@@ -107,8 +133,12 @@ def fit(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             if left <= max(enough, tolerance**2 / 16):
                 break
             cg = cg.withColumn("way", F.col("rest") / F.col("scale") + new / old * F.col("way")).drop("push")
-        step = stored(cg.select("node", "x", "move"))
-        nodes = step.select("node", (F.col("x") + F.col("move")).alias("x"))
+        easiness = stored(cg.select("q", "e", F.col("move").alias("e_step")))
+        a_step = (F.col("a_rest") - F.sum(F.col("bend") * F.col("e_step")).over(own)) / F.col("a_scale")
+        stepped = met(easiness).select("learner", "q", "right", "a", a_step.alias("a_step")).persist(StorageLevel.DISK_ONLY)
+        stepped.count()
+        dealt.unpersist()
+        dealt, part = stepped, 1.0
 
 
 def abilities(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,20 +146,15 @@ def abilities(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``ability_rate`` is the chance to answer a question of difficulty 0 right.
     """
-    firsts = first_answers(records)
-    links = firsts.select(
-        F.col("userid").cast("string").alias("learner"), F.concat_ws("\t", *QUESTION).alias("question"), "right"
-    )
-    values = fit(links)
-    asked = firsts.groupBy("userid").agg(F.count(F.lit(1)).alias("questions"))
-    learners = asked.join(values, F.col("userid").cast("string") == F.col("node")).select(
-        "userid", "questions", (1 / (1 + F.exp(-F.col("value")))).alias("ability_rate")
-    )
-    parts = F.split("node", "\t", 3)
-    questions = values.where(F.contains("node", F.lit("\t"))).select(
-        parts[0].cast("int").alias("courseid"),
-        parts[1].cast("int").alias("pointid"),
-        parts[2].alias("questionid"),
-        (-F.col("value")).alias("difficulty"),
+    links = first_answers(records).select(F.col("userid").alias("learner"), F.concat_ws("\t", *QUESTION).alias("question"), "right")
+    learners, questions = fit(links)
+    parts = F.split("question", "\t", 3)
+    return (
+        learners.select(F.col("learner").alias("userid"), "questions", (1 / (1 + F.exp(-F.col("value")))).alias("ability_rate")),
+        questions.select(
+            parts[0].cast("int").alias("courseid"),
+            parts[1].cast("int").alias("pointid"),
+            parts[2].alias("questionid"),
+            (-F.col("value")).alias("difficulty"),
+        ),
     )
-    return learners, questions

@@ -65,6 +65,15 @@ def test_abilities_are_those_of_an_exact_fit(quizzes):
     assert ability.abilities(records.limit(0))[0].count() == 0
 
 
+def test_ability_fit_writes_its_links_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ability, "run_folder", lambda *_: str(tmp_path))
+    links = [(u, f"q{q}", (u * q) % 3 == 0) for u in range(40) for q in range(10)]
+    learners, questions = ability.fit(spark.createDataFrame(links, "learner int, question string, right boolean"))
+    assert {r.questions for r in learners.collect()} == {10} and questions.count() == 10
+    sizes = sorted(spark.read.parquet(str(table)).count() for table in tmp_path.iterdir())
+    assert sizes[-2:] == [40, 400] and set(sizes[:-2]) == {10}
+
+
 def test_question_quality_compares_all_pairs_of_learners(quizzes):
     records, firsts = quizzes
     expected = {}
